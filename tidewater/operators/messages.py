@@ -74,8 +74,19 @@ def _field(typed: Column, swapped: Column, ok: Column, f: str) -> Column:
     return F.when(keep, typed[f]).otherwise(F.lit(None).cast(FIELD_TYPES[f]))
 
 
-def decode(raw: DataFrame, keep: tuple[str, ...] = ("partition", "offset")) -> DataFrame:
-    """Decode ``value`` into the eight typed observation fields, one row per message."""
+def _keep(raw: DataFrame, keep: tuple[str, ...] | None) -> tuple[str, ...]:
+    if keep is not None:
+        return keep
+    return tuple(c for c in ("partition", "offset") if c in raw.columns)
+
+
+def decode(raw: DataFrame, keep: tuple[str, ...] | None = None) -> DataFrame:
+    """Decode ``value`` into the eight typed observation fields, one row per message.
+
+    ``keep`` names input columns to carry along (default: ``partition`` and ``offset``
+    when present).
+    """
+    keep = _keep(raw, keep)
     text = _text(F.col("value"))
     typed, swapped = _parses(text)
     staged = raw.select(*keep, typed.alias("_t"), swapped.alias("_s"), text.alias("_text"))
@@ -101,7 +112,7 @@ def with_event_time(df: DataFrame) -> DataFrame:
 
 
 def score_observations(raw: DataFrame, p: PlanParams = DEFAULTS, as_of=None,
-                       keep: tuple[str, ...] = ("partition", "offset")) -> DataFrame:
+                       keep: tuple[str, ...] | None = None) -> DataFrame:
     """Decode, drop unkeyed messages, score, and stamp with the processing time."""
     from tidewater.functions.scoring import stamp
 
@@ -112,12 +123,13 @@ def score_observations(raw: DataFrame, p: PlanParams = DEFAULTS, as_of=None,
 REASONS = ("unparseable", "no_reef_id", "bad_field", "no_sst", "bad_timestamp")
 
 
-def validate(raw: DataFrame, keep: tuple[str, ...] = ("partition", "offset")) -> DataFrame:
+def validate(raw: DataFrame, keep: tuple[str, ...] | None = None) -> DataFrame:
     """Classify each message as valid or rejected with the first reason that applies.
 
     Output keeps ``keep`` columns, the raw ``value``, the decoded fields, ``valid`` and
     ``reason``.
     """
+    keep = _keep(raw, keep)
     text = _text(F.col("value"))
     typed, swapped = _parses(text)
     staged = raw.select(*keep, "value", typed.alias("_t"), swapped.alias("_s"), text.alias("_text"))

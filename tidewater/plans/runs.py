@@ -15,6 +15,9 @@ from tidewater.operators import allocation as alloc
 from tidewater.operators import messages as msg
 from tidewater.operators import reports as rep
 from tidewater.operators import zones as zn
+from tidewater.plans import jobs
+from tidewater.session import scratch_path
+from tidewater.sources import grid
 from tidewater.sources.tables import read_table
 
 
@@ -166,3 +169,60 @@ def rank_allocation_by_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     return alloc.rank_by_impact(sweep_rows(spark, data_dir)).select(
         "scenario_id", "rank", "reef_id", "impact", "area_restored"
     )
+
+
+# ---- grid service and producer ----------------------------------------------------------------
+
+def responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "grid_responses")
+
+
+def grid_requests(spark: SparkSession, data_dir: str, first_day: str = "2026-01-01",
+                  last_day: str = "2026-12-31", base_url: str = grid.DEFAULT_BASE_URL) -> DataFrame:
+    return grid.grid_requests(catalog(spark, data_dir), first_day, last_day, base_url)
+
+
+def decode_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+    return grid.decode_grid(responses(spark, data_dir))
+
+
+def fill_missing_sst(spark: SparkSession, data_dir: str) -> DataFrame:
+    return grid.fill_missing(grid.decode_grid(responses(spark, data_dir)))
+
+
+def grid_fallback_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    return grid.fallback_by_day(grid.decode_grid(responses(spark, data_dir)))
+
+
+def sst_ingest_round(spark: SparkSession, data_dir: str, log_path: str | None = None) -> DataFrame:
+    """Build every round's messages from the stored grid answers and publish them."""
+    rows = jobs.ingest_round(responses(spark, data_dir), catalog(spark, data_dir))
+    target = log_path or scratch_path(spark, "sst_log")
+    jobs.publish_round(rows, target)
+    return rows.drop("request_day")
+
+
+# ---- jobs ----------------------------------------------------------------------------------
+
+def zone_risk_batch_job(spark: SparkSession, data_dir: str, zone_risk_path: str | None = None) -> DataFrame:
+    target = zone_risk_path or scratch_path(spark, "zone_risk")
+    return jobs.zone_risk_batch_job(messages(spark, data_dir), target, show=False)
+
+
+def audit_zone_risk_output(spark: SparkSession, data_dir: str, zone_risk_path: str | None = None) -> DataFrame:
+    target = zone_risk_path or scratch_path(spark, "zone_risk")
+    return jobs.audited_zone_risk(messages(spark, data_dir), target)
+
+
+def budget_plan_job(spark: SparkSession, data_dir: str, work_path: str | None = None,
+                    budget: float = DEFAULTS.default_budget) -> DataFrame:
+    base = (work_path or scratch_path(spark, "budget_plan")).rstrip("/")
+    jobs.write_zone_scores(scored(spark, data_dir), f"{base}/zone_scores")
+    return jobs.budget_plan_job(spark, f"{base}/zone_scores", catalog(spark, data_dir), f"{base}/plan", budget)
+
+
+def daily_conservation_run(spark: SparkSession, data_dir: str, run_day: str = "2026-12-31",
+                           work_path: str | None = None) -> DataFrame:
+    base = work_path or scratch_path(spark, "daily_run")
+    return jobs.daily_run(spark, messages(spark, data_dir), responses(spark, data_dir),
+                          catalog(spark, data_dir), run_day, base)
