@@ -4,6 +4,14 @@ Every operator is a DataFrame -> DataFrame (or Column -> Column) function, so jo
 compose with ``df.transform`` and Catalyst sees one plan end to end.
 """
 
-from tidewater.config import PlanParams, DEFAULTS
+import sys
+
+from pyspark import cloudpickle
+
+from tidewater.config import DEFAULTS, PlanParams
+
+# Functions that run inside Python workers (solver kernel, partition scans, fetchers) are
+# shipped by value, so executors need no copy of this package on their path.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 __all__ = ["PlanParams", "DEFAULTS"]

@@ -15,8 +15,12 @@ from tidewater.operators import allocation as alloc
 from tidewater.operators import messages as msg
 from tidewater.operators import reports as rep
 from tidewater.operators import zones as zn
+from tidewater.operators.lp import geometry as lp_geometry
+from tidewater.operators.lp import solve as lp_solve
+from tidewater.operators.lp import standard as lp_standard
+from tidewater.operators.lp import tables as lp_tables
 from tidewater.plans import jobs
-from tidewater.session import scratch_path
+from tidewater.session import cut_lineage, scratch_path
 from tidewater.sources import grid
 from tidewater.sources.tables import read_table
 
@@ -226,3 +230,63 @@ def daily_conservation_run(spark: SparkSession, data_dir: str, run_day: str = "2
     base = work_path or scratch_path(spark, "daily_run")
     return jobs.daily_run(spark, messages(spark, data_dir), responses(spark, data_dir),
                           catalog(spark, data_dir), run_day, base)
+
+
+# ---- linear programs -------------------------------------------------------------------------
+
+def lp_problems(spark: SparkSession, data_dir: str) -> DataFrame:
+    return lp_tables.assemble(lp_tables.read_lp_tables(spark, data_dir))
+
+
+def validate_lps(spark: SparkSession, data_dir: str) -> DataFrame:
+    return lp_tables.validate(lp_problems(spark, data_dir))
+
+
+def standardize_lps(spark: SparkSession, data_dir: str) -> DataFrame:
+    valid = lp_tables.with_validation(lp_problems(spark, data_dir)).filter("valid")
+    return lp_standard.standardize(valid).select(*lp_standard.STANDARD_COLUMNS)
+
+
+def solve_lps_dantzig(spark: SparkSession, data_dir: str) -> DataFrame:
+    return lp_solve.solve_tables(lp_tables.read_lp_tables(spark, data_dir), "dantzig")
+
+
+def solve_lps_bland(spark: SparkSession, data_dir: str) -> DataFrame:
+    return lp_solve.solve_tables(lp_tables.read_lp_tables(spark, data_dir), "bland")
+
+
+def solve_lps_auto(spark: SparkSession, data_dir: str) -> DataFrame:
+    return lp_solve.solve_tables(lp_tables.read_lp_tables(spark, data_dir), "auto")
+
+
+def lp_batch_solve(spark: SparkSession, data_dir: str, results_path: str | None = None) -> DataFrame:
+    """Solve every stored problem and write the results table; returns the stored rows."""
+    target = results_path or scratch_path(spark, "lp_results")
+    results = lp_solve.solve_tables(lp_tables.read_lp_tables(spark, data_dir), "auto")
+    results.write.mode("overwrite").parquet(target)
+    return spark.read.parquet(target).select(*lp_solve.RESULT_COLUMNS)
+
+
+def lp_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return lp_solve.status_counts(lp_batch_solve(spark, data_dir))
+
+
+def _two_variable(spark: SparkSession, data_dir: str) -> DataFrame:
+    lines = lp_geometry.two_variable(lp_problems(spark, data_dir))
+    return lp_geometry.with_feasible(lp_geometry.with_vertices(lines))
+
+
+def lp_vertices(spark: SparkSession, data_dir: str) -> DataFrame:
+    return lp_geometry.vertex_rows(_two_variable(spark, data_dir), "vertices")
+
+
+def lp_feasible_vertices(spark: SparkSession, data_dir: str) -> DataFrame:
+    return lp_geometry.vertex_rows(_two_variable(spark, data_dir), "feasible")
+
+
+def lp_best_vertex(spark: SparkSession, data_dir: str) -> DataFrame:
+    return lp_geometry.best_vertex(_two_variable(spark, data_dir)).drop("optimal_points")
+
+
+def lp_optimal_set(spark: SparkSession, data_dir: str) -> DataFrame:
+    return lp_geometry.optimal_set(lp_geometry.best_vertex(_two_variable(spark, data_dir)))
