@@ -93,7 +93,15 @@ def decode(raw: DataFrame, keep: tuple[str, ...] | None = None) -> DataFrame:
     ok = _is_object(F.col("_text"), F.col("_t"), F.col("_s"))
     staged = staged.withColumn("_ok", ok)
     fields = [_field(F.col("_t"), F.col("_s"), F.col("_ok"), f).alias(f) for f in FIELDS]
-    return staged.select(*keep, *fields)
+    return _barrier(staged, keep, fields)
+
+
+def _barrier(staged: DataFrame, keep: tuple[str, ...], fields: list[Column]) -> DataFrame:
+    # The fields leave through a one-row generator. Filters on them (such as dropping
+    # unkeyed messages) cannot be pushed below it, so the two JSON parses are evaluated
+    # once per message instead of being copied into every predicate that uses a field.
+    row = F.struct(*[F.col(c) for c in keep], *fields)
+    return staged.select(F.inline(F.array(row)))
 
 
 def drop_unkeyed(df: DataFrame) -> DataFrame:
@@ -153,7 +161,7 @@ def validate(raw: DataFrame, keep: tuple[str, ...] | None = None) -> DataFrame:
         .when(no_sst, "no_sst")
         .when(bad_ts, "bad_timestamp")
     )
-    out = staged.select(*keep, "value", *[c.alias(f) for f, c in fields.items()], reason.alias("reason"))
+    out = _barrier(staged, (*keep, "value"), [*[c.alias(f) for f, c in fields.items()], reason.alias("reason")])
     return out.withColumn("valid", F.col("reason").isNull())
 
 

@@ -15,6 +15,7 @@ from tidewater.operators import allocation as alloc
 from tidewater.operators import messages as msg
 from tidewater.operators import reports as rep
 from tidewater.operators import zones as zn
+from tidewater.operators.lp import formulate as lp_formulate
 from tidewater.operators.lp import geometry as lp_geometry
 from tidewater.operators.lp import solve as lp_solve
 from tidewater.operators.lp import standard as lp_standard
@@ -22,13 +23,13 @@ from tidewater.operators.lp import tables as lp_tables
 from tidewater.plans import jobs
 from tidewater.session import cut_lineage, scratch_path
 from tidewater.sources import grid
-from tidewater.sources.tables import read_table
+from tidewater.sources.tables import read_table, spread
 
 
 # ---- inputs ---------------------------------------------------------------------------
 
 def messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "reef_messages")
+    return spread(read_table(spark, data_dir, "reef_messages"))
 
 
 def scored(spark: SparkSession, data_dir: str, keep=("partition", "offset")) -> DataFrame:
@@ -290,3 +291,20 @@ def lp_best_vertex(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lp_optimal_set(spark: SparkSession, data_dir: str) -> DataFrame:
     return lp_geometry.optimal_set(lp_geometry.best_vertex(_two_variable(spark, data_dir)))
+
+
+def formulate_allocation_lp(spark: SparkSession, data_dir: str, tables_path: str | None = None) -> DataFrame:
+    """Write every scenario's allocation problem as LP tables; returns the cells."""
+    lp = lp_formulate.formulate(allocation_inputs(spark, data_dir), scenarios(spark, data_dir))
+    base = (tables_path or scratch_path(spark, "allocation_lp")).rstrip("/")
+    for name, df in (("lp_problems", lp.problems), ("lp_vars", lp.vars), ("lp_rows", lp.rows), ("lp_coefs", lp.coefs)):
+        df.write.mode("overwrite").parquet(f"{base}/{name}.parquet")
+    return spark.read.parquet(f"{base}/lp_coefs.parquet").select("problem_id", "row_id", "var_id", "coef", "reef_id")
+
+
+def allocation_by_simplex(spark: SparkSession, data_dir: str, tables_path: str | None = None) -> DataFrame:
+    """Solve the written allocation problems as general LPs (bounded simplex)."""
+    base = (tables_path or scratch_path(spark, "allocation_lp")).rstrip("/")
+    formulate_allocation_lp(spark, data_dir, base)
+    solved = lp_formulate.solve_bounded(lp_tables.read_lp_tables(spark, base))
+    return solved.select(F.col("problem_id").alias("scenario_id"), "status", "objective", "solution")

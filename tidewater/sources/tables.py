@@ -12,3 +12,15 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one stored table; Catalyst prunes columns and pushes filters into the scan."""
     return spark.read.parquet(table_path(data_dir, name))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin a scan that came back in fewer splits than the cluster has cores.
+
+    A log stored as one unsplittable file would otherwise be decoded by a single task.
+    Scans that already have enough splits are returned unchanged (no shuffle).
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
