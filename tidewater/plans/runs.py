@@ -23,6 +23,9 @@ from tidewater.operators.lp import tables as lp_tables
 from tidewater.plans import jobs
 from tidewater.session import cut_lineage, scratch_path
 from tidewater.sources import grid
+from tidewater.sources import log as log_source
+from tidewater.streaming import incremental
+from tidewater.streaming import jobs as stream_jobs
 from tidewater.sources.tables import read_table, spread
 
 
@@ -308,3 +311,59 @@ def allocation_by_simplex(spark: SparkSession, data_dir: str, tables_path: str |
     formulate_allocation_lp(spark, data_dir, base)
     solved = lp_formulate.solve_bounded(lp_tables.read_lp_tables(spark, base))
     return solved.select(F.col("problem_id").alias("scenario_id"), "status", "objective", "solution")
+
+
+# ---- streaming -----------------------------------------------------------------------------
+
+def message_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    return log_source.read_log_stream(spark, data_dir, file_glob="reef_messages.parquet",
+                                      max_files_per_trigger=max_files_per_trigger)
+
+
+def _finish(query) -> None:
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
+
+
+def stream_zone_risk(spark: SparkSession, data_dir: str, work_path: str | None = None) -> DataFrame:
+    base = (work_path or scratch_path(spark, "stream_zone_risk")).rstrip("/")
+    _finish(stream_jobs.stream_zone_risk(message_stream(spark, data_dir), f"{base}/zone_risk", f"{base}/_checkpoint"))
+    return spark.read.parquet(f"{base}/zone_risk")
+
+
+def stream_decode_land(spark: SparkSession, data_dir: str, work_path: str | None = None) -> DataFrame:
+    base = (work_path or scratch_path(spark, "stream_land")).rstrip("/")
+    _finish(stream_jobs.stream_decode_land(message_stream(spark, data_dir), f"{base}/observations", f"{base}/_checkpoint"))
+    return spark.read.parquet(f"{base}/observations")
+
+
+def stream_validate_messages(spark: SparkSession, data_dir: str, work_path: str | None = None) -> DataFrame:
+    base = (work_path or scratch_path(spark, "stream_validate")).rstrip("/")
+    _finish(stream_jobs.stream_validate(message_stream(spark, data_dir), f"{base}/clean", f"{base}/quarantine",
+                                        f"{base}/_checkpoint"))
+    cols = ["partition", "offset", "reef_id", "valid", "reason"]
+    return spark.read.parquet(f"{base}/clean").select(*cols).unionByName(
+        spark.read.parquet(f"{base}/quarantine").select(*cols))
+
+
+def stream_windowed_risk(spark: SparkSession, data_dir: str, work_path: str | None = None) -> DataFrame:
+    base = (work_path or scratch_path(spark, "stream_windows")).rstrip("/")
+    _finish(stream_jobs.stream_windowed_risk(message_stream(spark, data_dir), f"{base}/windows", f"{base}/_checkpoint"))
+    return spark.read.parquet(f"{base}/windows")
+
+
+def stream_budget_plan(spark: SparkSession, data_dir: str, work_path: str | None = None,
+                       budget: float = DEFAULTS.default_budget) -> DataFrame:
+    base = (work_path or scratch_path(spark, "stream_plan")).rstrip("/")
+    _finish(stream_jobs.stream_budget_plan(message_stream(spark, data_dir), catalog(spark, data_dir),
+                                           f"{base}/plan", f"{base}/_checkpoint", budget))
+    return spark.read.parquet(f"{base}/plan/allocation")
+
+
+def zone_risk_incremental(spark: SparkSession, data_dir: str, state_path: str | None = None) -> DataFrame:
+    """Fold new log offsets into stored totals; a second run with nothing new changes nothing."""
+    base = (state_path or scratch_path(spark, "zone_risk_incremental")).rstrip("/")
+    log = messages(spark, data_dir)
+    incremental.update(log, f"{base}/state", f"{base}/zone_risk")
+    return incremental.update(log, f"{base}/state", f"{base}/zone_risk")
