@@ -201,3 +201,109 @@ def rank_by_impact(plans: DataFrame, group: tuple[str, ...] = ("scenario_id",))
     """Rank zones by impact descending (ties by id) within each scenario."""
     order = [F.col("impact").desc_nulls_last(), F.col("reef_id").asc()]
     return ordered_prefix(plans, order, group=group)
+
+
+# DuckDB statements over views of the stored tables; money and areas in exact integers.
+def _duck_plan(source: str, budget: str, extra: str = "") -> str:
+    """Plan rows for budget expression ``budget`` over funding-order rows ``source``."""
+    return f"""
+WITH s AS (SELECT *, least(greatest({budget} - start_budget, 0), full_cost) AS spend FROM ({source})),
+u AS (SELECT *, (spend::DECIMAL(24,8) * 100000000)::HUGEINT AS s8, unit_cost::HUGEINT * 1000000 AS d,
+             round(risk_score * 10000)::HUGEINT AS risk_units FROM s),
+a AS (SELECT *, s8 // d AS q, s8 % d AS r FROM u),
+b AS (SELECT *, q + CASE WHEN 2 * r > d OR (2 * r = d AND q % 2 = 1) THEN 1 ELSE 0 END AS area_units FROM a),
+c AS (SELECT *, area_units * risk_units AS x, (area_units * unit_cost)::DOUBLE / 100 AS cost_used FROM b)
+SELECT {extra} reef_id, name, area_units::DOUBLE / 100 AS area_restored, cost_used, risk_score,
+  (sign(x) * ((2 * abs(x) + 100) // 200))::DOUBLE / 10000 AS impact,
+  CASE WHEN {budget} = 0 THEN 0.0 ELSE round(100 * cost_used / {budget}, 1) END AS budget_pct,
+  spend::DOUBLE AS spend_exact
+FROM c
+"""
+
+
+def _inputs_sql() -> str:
+    from tidewater.operators.messages import SCORED_SQL
+    from tidewater.operators.zones import duck_mean_half_up
+
+    return f"""
+WITH z AS (SELECT reef_id, {duck_mean_half_up('sum(CAST(risk_score AS DECIMAL(20,8)))', 'count(*)')} AS risk_score,
+                  min(name) AS seen_name, count(*) AS n_messages FROM ({SCORED_SQL}) GROUP BY reef_id)
+SELECT z.reef_id, CASE WHEN c.reef_id IS NOT NULL THEN c.name ELSE z.seen_name END AS name, z.risk_score,
+  coalesce(c.unit_cost, 15000) AS unit_cost, coalesce(c.capacity, 100) AS capacity,
+  CASE WHEN z.risk_score > 0 THEN z.risk_score ELSE 0.001 END AS weight,
+  c.reef_id IS NOT NULL AS in_catalog, c.reef_id IS NOT NULL AND c.unit_cost IS NULL AS cost_defaulted,
+  c.reef_id IS NOT NULL AND c.capacity IS NULL AS capacity_defaulted, z.n_messages
+FROM z LEFT JOIN reef_zones c ON z.reef_id = c.reef_id
+"""
+
+
+_INPUTS = _inputs_sql()
+
+ALLOCATION_INPUTS_SQL = f"SELECT reef_id, name, risk_score, unit_cost, capacity, weight FROM ({_INPUTS})"
+
+UNCATALOGUED_SQL = f"""
+SELECT reef_id, in_catalog, NOT in_catalog OR cost_defaulted AS cost_defaulted,
+       NOT in_catalog OR capacity_defaulted AS capacity_defaulted, n_messages
+FROM ({_INPUTS}) WHERE NOT in_catalog OR cost_defaulted OR capacity_defaulted
+"""
+
+_ORDER = f"""
+WITH k AS (SELECT *, (round(weight * 10000)::HUGEINT * 1000000000000000) // unit_cost AS dkey,
+                  unit_cost * capacity AS full_units FROM ({ALLOCATION_INPUTS_SQL}))
+SELECT row_number() OVER w AS rank, reef_id, name, risk_score, weight, unit_cost, capacity,
+  full_units::DOUBLE AS full_cost,
+  coalesce(sum(full_units) OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0)::DOUBLE AS start_budget,
+  (coalesce(sum(full_units) OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) + full_units)::DOUBLE
+    AS end_budget
+FROM k WINDOW w AS (ORDER BY dkey DESC, reef_id)
+"""
+
+FUNDING_ORDER_SQL = f"""
+SELECT rank, reef_id, weight, unit_cost, capacity, full_cost, start_budget, end_budget FROM ({_ORDER})
+"""
+
+ALLOCATE_BUDGET_SQL = _duck_plan(_ORDER, "500000.0")
+
+BUDGET_SWEEP_SQL = _duck_plan(
+    f"SELECT o.*, b.scenario_id, b.budget FROM ({_ORDER}) o, budget_scenarios b "
+    "WHERE b.budget IS NOT NULL AND b.budget >= 0", "budget", "scenario_id,")
+
+PLAN_SUMMARY_SQL = f"""
+WITH p AS ({BUDGET_SWEEP_SQL}),
+t AS (SELECT scenario_id, round(sum(cost_used::DECIMAL(30,2)), 2) AS tc, round(sum(impact::DECIMAL(38,4)), 4) AS ti,
+             count(*) FILTER (WHERE area_restored > 0) AS nz FROM p GROUP BY scenario_id)
+SELECT s.scenario_id, s.budget,
+  CASE WHEN s.budget >= 0 THEN coalesce(t.tc, 0)::DOUBLE END AS total_cost,
+  CASE WHEN s.budget = 0 THEN 0.0 WHEN s.budget > 0 THEN round(100 * coalesce(t.tc, 0)::DOUBLE / s.budget, 1) END
+    AS budget_used_pct,
+  CASE WHEN s.budget >= 0 THEN coalesce(t.ti, 0)::DOUBLE END AS total_impact,
+  CASE WHEN s.budget IS NULL THEN 'Invalid' WHEN s.budget < 0 THEN 'Infeasible' ELSE 'Optimal' END AS status,
+  CASE WHEN s.budget >= 0 THEN coalesce(t.nz, 0) ELSE 0 END AS n_zones
+FROM budget_scenarios s LEFT JOIN t ON s.scenario_id = t.scenario_id
+"""
+
+FUNDED_ZONES_SQL = f"""
+SELECT scenario_id, reef_id, name, area_restored, cost_used, budget_pct, impact FROM ({BUDGET_SWEEP_SQL})
+WHERE area_restored > 0
+"""
+
+UNFUNDED_ZONES_SQL = f"""
+SELECT scenario_id, reef_id, name, risk_score FROM ({BUDGET_SWEEP_SQL}) WHERE area_restored = 0
+"""
+
+SPEND_SHARE_SQL = f"""
+WITH p AS (SELECT * FROM ({BUDGET_SWEEP_SQL}) WHERE cost_used > 0)
+SELECT scenario_id, reef_id, cost_used, cost_used * 100 / sum(cost_used) OVER (PARTITION BY scenario_id) AS share_pct
+FROM p
+"""
+
+RANK_BY_IMPACT_SQL = f"""
+SELECT scenario_id, row_number() OVER (PARTITION BY scenario_id ORDER BY impact DESC, reef_id) AS rank,
+       reef_id, impact, area_restored
+FROM ({BUDGET_SWEEP_SQL})
+"""
+
+ZONES_WITHOUT_READINGS_SQL = f"""
+SELECT reef_id, name, unit_cost, capacity FROM reef_zones
+WHERE reef_id NOT IN (SELECT reef_id FROM ({_INPUTS}))
+"""

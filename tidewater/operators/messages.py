@@ -168,3 +168,42 @@ def validate(raw: DataFrame, keep: tuple[str, ...] | None = None) -> DataFrame:
 def encode(df: DataFrame) -> Column:
     """The eight observation fields as one JSON object, nulls written as null."""
     return F.to_json(F.struct(*[F.col(f) for f in FIELDS]), {"ignoreNullFields": "false"})
+
+
+# DuckDB statement of the decoding, over a view ``reef_messages`` of the raw log: the same
+# fields, JSON types checked per field; not-an-object, invalid UTF-8 and null values give
+# eight nulls.
+def _duck_string(f: str) -> str:
+    return f"CASE WHEN json_type(j, '$.{f}') = 'VARCHAR' THEN json_extract_string(j, '$.{f}') END AS {f}"
+
+
+def _duck_number(f: str) -> str:
+    return (f"CASE WHEN json_type(j, '$.{f}') IN ('DOUBLE', 'BIGINT', 'UBIGINT', 'INTEGER') "
+            f"THEN json_extract(j, '$.{f}')::DOUBLE END AS {f}")
+
+
+DECODE_MESSAGES_SQL = f"""
+WITH raw AS (
+  SELECT "partition", "offset", TRY(decode(value)) AS s FROM reef_messages
+), obj AS (
+  SELECT "partition", "offset",
+         CASE WHEN s IS NOT NULL AND s <> '' AND json_valid(s) THEN
+              CASE WHEN json_type(s) = 'OBJECT' THEN s END END AS j
+  FROM raw
+)
+SELECT "partition", "offset",
+  {", ".join(_duck_string(f) if f in STRING_FIELDS else _duck_number(f) for f in FIELDS)}
+FROM obj
+"""
+
+# Keyed readings with their score; the score is formed in exact decimals and rounded half up.
+SCORED_SQL = f"""
+WITH d AS ({DECODE_MESSAGES_SQL})
+SELECT d.*,
+  CASE WHEN sst_celsius IS NULL OR isnan(sst_celsius) OR bleaching_risk IS NULL OR isnan(bleaching_risk) THEN 0.0
+       ELSE round(0.4 * least(greatest((TRY_CAST(sst_celsius AS DECIMAL(20,8)) - 27) * 0.25, 0), 1)
+                  + 0.6 * TRY_CAST(bleaching_risk AS DECIMAL(20,8)), 4)::DOUBLE END AS risk_score
+FROM d WHERE reef_id IS NOT NULL
+"""
+
+SCORE_OBSERVATIONS_SQL = f"SELECT * FROM ({SCORED_SQL})"

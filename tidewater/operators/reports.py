@@ -87,3 +87,46 @@ def preview(scored: DataFrame, n: int = 20) -> DataFrame:
         F.row_number().over(w).cast("int").alias("rank"),
         "partition", "offset", "reef_id", "name", "sst_celsius", "bleaching_risk", "risk_score", "data_source",
     )
+
+
+def _zone_risk_sql() -> str:
+    from tidewater.operators.zones import ZONE_RISK_SQL
+
+    return ZONE_RISK_SQL
+
+
+_ZR = _zone_risk_sql()
+
+# DuckDB statements over a view ``reef_messages`` of the raw log.
+STATUS_TABLE_SQL = f"""
+SELECT reef_id, name AS zone_name, lat, lon, avg_sst AS temperature_c, avg_risk_score AS risk_score,
+  avg_bleaching_risk AS bleaching_risk,
+  CASE WHEN avg_risk_score >= 0.5 THEN 'Critical' WHEN avg_risk_score >= 0.1 THEN 'High Risk'
+       WHEN avg_risk_score >= 0.02 THEN 'Watch' ELSE 'Normal' END AS status
+FROM ({_ZR})
+"""
+
+THRESHOLD_FLAGS_SQL = f"""
+SELECT reef_id, name, lat, lon, replace(name, 'Great Barrier Reef', 'GBR') AS short_name, avg_risk_score, avg_sst,
+  avg_risk_score > 0.02 AS at_risk, avg_sst > 29 AS above_bleaching_line
+FROM ({_ZR})
+"""
+
+OVERVIEW_SQL = f"""
+SELECT count(*) AS n_zones, avg(avg_sst) AS mean_sst, count(*) FILTER (WHERE avg_risk_score > 0.02) AS n_at_risk,
+  max(avg_risk_score) AS max_risk_score
+FROM ({_ZR})
+"""
+
+LABEL_COUNTS_SQL = f"""
+WITH s AS ({STATUS_TABLE_SQL}), l(status) AS (VALUES ('Normal'), ('Watch'), ('High Risk'), ('Critical'))
+SELECT l.status, count(s.status) AS n_zones, count(*) FILTER (WHERE s.risk_score = 0) AS n_zero_risk
+FROM l LEFT JOIN s ON l.status = s.status GROUP BY l.status
+"""
+
+RANK_BY_RISK_SQL = f"""
+SELECT row_number() OVER (ORDER BY avg_risk_score DESC NULLS LAST, reef_id NULLS LAST, name NULLS LAST,
+                                   lat NULLS LAST, lon NULLS LAST) AS rank,
+  reef_id, name, lat, lon, avg_risk_score, avg_sst
+FROM ({_ZR})
+"""

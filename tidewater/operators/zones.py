@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tidewater.config import DEFAULTS, PlanParams
 from tidewater.functions.numeric import exact, mean_half_up, units
 from tidewater.functions.scoring import bleaching_risk as bleaching_formula
+from tidewater.operators.messages import SCORED_SQL
 
 ZONE_KEY = ("reef_id", "name", "lat", "lon")
 
@@ -145,3 +146,51 @@ def windowed_risk(scored: DataFrame, size: str = "1 day", slide: str | None = No
         mean_half_up(F.col("_score_sum"), F.col("n_readings")).alias("avg_risk_score"),
         mean_half_up(F.col("_anom_sum"), F.col("_anom_n")).alias("avg_anomaly"),
     )
+
+
+def duck_mean_half_up(total: str, n: str, digits: int = 4) -> str:
+    """DuckDB: ``total / n`` rounded half away from zero, from an exact decimal sum."""
+    mag = f"(abs({total}) * 100000000)::HUGEINT"
+    q = f"((2 * {mag} * {10 ** digits} + ({n})::HUGEINT * 100000000) // (2 * ({n})::HUGEINT * 100000000))"
+    return f"CASE WHEN {n} > 0 THEN (sign({total}) * {q})::DOUBLE / {10 ** digits} END"
+
+
+def _duck_exact(c: str) -> str:
+    return f"CASE WHEN NOT isnan({c}) THEN TRY_CAST({c} AS DECIMAL(20,8)) END"
+
+
+_SCORE_DEC = "CAST(risk_score AS DECIMAL(20,8))"
+
+ZONE_RISK_SQL = f"""
+WITH s AS (SELECT *, {_duck_exact('sst_celsius')} AS sst_d, {_duck_exact('bleaching_risk')} AS b_d
+           FROM ({SCORED_SQL}))
+SELECT reef_id, name, lat, lon,
+  {duck_mean_half_up('sum(sst_d)', 'count(sst_d)')} AS avg_sst,
+  {duck_mean_half_up('sum(b_d)', 'count(b_d)')} AS avg_bleaching_risk,
+  {duck_mean_half_up(f'sum({_SCORE_DEC})', 'count(*)')} AS avg_risk_score,
+  count(*) AS n_messages
+FROM s GROUP BY reef_id, name, lat, lon
+"""
+
+ZONE_RISK_BY_SOURCE_SQL = f"""
+WITH s AS (SELECT *, {_duck_exact('sst_celsius')} AS sst_d FROM ({SCORED_SQL}))
+SELECT reef_id, data_source, count(*) AS n_messages,
+  {duck_mean_half_up('sum(sst_d)', 'count(sst_d)')} AS avg_sst,
+  {duck_mean_half_up(f'sum({_SCORE_DEC})', 'count(*)')} AS avg_risk_score
+FROM s GROUP BY reef_id, data_source
+"""
+
+IDENTITY_CONFLICTS_SQL = f"""
+WITH per AS (SELECT reef_id, name, lat, lon, count(*) AS n FROM ({SCORED_SQL}) GROUP BY ALL)
+SELECT reef_id, count(*) AS n_identities, sum(n)::BIGINT AS n_messages
+FROM per GROUP BY reef_id HAVING count(*) >= 2
+"""
+
+BLEACHING_RECHECK_SQL = f"""
+WITH s AS (
+  SELECT *, CASE WHEN sst_celsius <= 29 THEN 0.0 WHEN sst_celsius >= 31 THEN 1.0
+                 ELSE round((TRY_CAST(sst_celsius AS DECIMAL(20,8)) - 29) * 0.5, 4)::DOUBLE END AS expected_risk
+  FROM ({SCORED_SQL}) WHERE sst_celsius IS NOT NULL AND NOT isnan(sst_celsius))
+SELECT "partition", "offset", reef_id, sst_celsius, bleaching_risk AS given_risk, expected_risk
+FROM s WHERE bleaching_risk IS NULL OR isnan(bleaching_risk) OR abs(bleaching_risk - expected_risk) > 0.00005
+"""

@@ -152,3 +152,46 @@ def daily_run(spark: SparkSession, raw_log: DataFrame, responses: DataFrame, zon
     write_zone_scores(scored, f"{base}/zone_scores")
     plan = budget_plan_job(spark, f"{base}/zone_scores", zones, f"{base}/plan", budget, p=p)
     return plan.drop("rank")
+
+
+# ---- validation and republishing -----------------------------------------------------------
+
+def validate_job(raw_log: DataFrame, clean_path: str, quarantine_path: str, show_counts: bool = False) -> DataFrame:
+    """Split the log into a clean observations table and a quarantine of rejects with reasons.
+
+    Returns one row per message (partition, offset, reef_id, valid, reason), read back
+    from the two tables.
+    """
+    checked = msg.validate(raw_log)
+    checked.filter("valid").select("partition", "offset", *msg.FIELDS).write.mode("overwrite").parquet(clean_path)
+    checked.filter(~F.col("valid")).select("partition", "offset", "reef_id", "value", "reason").write.mode(
+        "overwrite").parquet(quarantine_path)
+    spark = raw_log.sparkSession
+    clean = spark.read.parquet(clean_path).select(
+        "partition", "offset", "reef_id", F.lit(True).alias("valid"), F.lit(None).cast("string").alias("reason"))
+    rejected = spark.read.parquet(quarantine_path).select(
+        "partition", "offset", "reef_id", F.lit(False).alias("valid"), "reason")
+    results = clean.unionByName(rejected)
+    if show_counts:
+        results.groupBy("reason").count().orderBy("reason").show(truncate=False)
+    return results
+
+
+def republish_clean(raw_log: DataFrame, topic_path: str, format: str = "parquet",
+                    options: dict | None = None) -> DataFrame:
+    """Re-encode valid messages as clean eight-field JSON and publish them to a separate log.
+
+    The clean log is partitioned by source partition and each run replaces the partitions
+    it covers, so rerunning over the same snapshot publishes no message twice.
+    """
+    valid = msg.validate(raw_log).filter("valid")
+    out = valid.select(
+        F.col("partition").alias("source_partition"), F.col("offset").alias("source_offset"), *msg.FIELDS,
+    )
+    out = out.withColumn("value", msg.encode(out))
+    if format == "kafka":
+        out.select(F.col("value")).write.format("kafka").options(**(options or {})).save()
+    else:
+        (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("source_partition").format(format).save(topic_path))
+    return out

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tidewater.config import DEFAULTS
 from tidewater.operators import allocation as alloc
+from tidewater.operators import log_audit
 from tidewater.operators import messages as msg
 from tidewater.operators import reports as rep
 from tidewater.operators import zones as zn
@@ -367,3 +368,31 @@ def zone_risk_incremental(spark: SparkSession, data_dir: str, state_path: str |
     log = messages(spark, data_dir)
     incremental.update(log, f"{base}/state", f"{base}/zone_risk")
     return incremental.update(log, f"{base}/state", f"{base}/zone_risk")
+
+
+# ---- log audits and validation -----------------------------------------------------------------
+
+def log_partition_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return log_audit.partition_summary(messages(spark, data_dir))
+
+
+def repeated_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    return log_audit.repeated_messages(messages(spark, data_dir))
+
+
+def arrival_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
+    raw = messages(spark, data_dir).withColumnRenamed("timestamp", "log_time")
+    landed = msg.with_event_time(msg.decode(raw, keep=("partition", "offset", "log_time")))
+    return log_audit.arrival_lateness(landed)
+
+
+def validate_messages(spark: SparkSession, data_dir: str, work_path: str | None = None) -> DataFrame:
+    base = (work_path or scratch_path(spark, "validate")).rstrip("/")
+    return jobs.validate_job(messages(spark, data_dir), f"{base}/clean", f"{base}/quarantine")
+
+
+def republish_clean_messages(spark: SparkSession, data_dir: str, topic_path: str | None = None) -> DataFrame:
+    target = topic_path or scratch_path(spark, "clean_topic")
+    jobs.republish_clean(messages(spark, data_dir), target)
+    stored = spark.read.parquet(target)
+    return stored.select("source_partition", "source_offset", *msg.FIELDS, "value")
