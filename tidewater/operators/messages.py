@@ -165,9 +165,25 @@ def validate(raw: DataFrame, keep: tuple[str, ...] | None = None) -> DataFrame:
     return out.withColumn("valid", F.col("reason").isNull())
 
 
+def _json_value(f: str) -> Column:
+    c = F.col(f)
+    if f in STRING_FIELDS:
+        quoted = F.to_json(F.array(c))  # '["..."]' or '[null]', escaped as JSON
+        return F.substring(quoted, F.lit(2), F.length(quoted) - 2)
+    # Java's shortest round-trip text; NaN and Infinity stay bare tokens, which decode
+    # reads back as numbers (to_json would quote them and turn them into strings).
+    return F.when(c.isNull(), F.lit("null")).otherwise(c.cast("string"))
+
+
 def encode(df: DataFrame) -> Column:
-    """The eight observation fields as one JSON object, nulls written as null."""
-    return F.to_json(F.struct(*[F.col(f) for f in FIELDS]), {"ignoreNullFields": "false"})
+    """The eight observation fields as one JSON object, nulls written as null.
+
+    Decoding the result gives back the same eight values, NaN included.
+    """
+    parts = []
+    for i, f in enumerate(FIELDS):
+        parts += [F.lit(("{" if i == 0 else ",") + f'"{f}":'), _json_value(f)]
+    return F.concat(*parts, F.lit("}"))
 
 
 # DuckDB statement of the decoding, over a view ``reef_messages`` of the raw log: the same
