@@ -108,3 +108,13 @@ def test_plan_properties(spark, zones, budgets):
         assert len(partial) <= 1
         objective.append(sum(r.weight * r.spend_exact / r.unit_cost for r in rows_b))
     assert objective == sorted(objective)
+
+
+def test_marginal_value(spark):
+    order = alloc.funding_order(inputs(spark))
+    scenarios = spark.createDataFrame([(1, 500_000.0), (2, 2_400_000.0), (3, 20_000_000.0)], "scenario_id bigint, budget double")
+    got = {r.scenario_id: r for r in alloc.marginal_value(order, scenarios).collect()}
+    assert (got[1].marginal_reef_id, got[1].usd_to_fund_in_full) == ("CAR_01", 1_900_000.0)
+    assert got[1].weight_per_usd == pytest.approx(0.026 / 16000)
+    assert got[2].marginal_reef_id == "GBR_01"  # CAR_01 exactly funded, GBR_01 is next
+    assert (got[3].marginal_reef_id, got[3].weight_per_usd) == (None, 0.0)

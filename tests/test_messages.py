@@ -101,3 +101,13 @@ def test_decode_matches_python_json_on_stored_log(spark, sf001):
 
     for r in raw.select("partition", "offset", "value").collect():
         assert repr(ours[(r.partition, r.offset)]) == repr(expect(r.value)), (r.partition, r.offset)
+
+
+def test_sst_trend_of_a_warming_zone(spark):
+    from datetime import datetime, timedelta, timezone
+
+    start = datetime(2026, 1, 1, 6, tzinfo=timezone.utc)
+    values = [reading(sst=25.0 + 0.01 * d, ts=(start + timedelta(days=d)).isoformat()) for d in range(0, 100, 5)]
+    daily = zn.windowed_risk(msg.with_event_time(msg.score_observations(log_rows(spark, values))), "1 day")
+    row = zn.sst_trend(daily).collect()[0]
+    assert row.n_days == 20 and abs(row.trend_c_per_year - 3.6525) < 1e-6

@@ -307,3 +307,28 @@ ZONES_WITHOUT_READINGS_SQL = f"""
 SELECT reef_id, name, unit_cost, capacity FROM reef_zones
 WHERE reef_id NOT IN (SELECT reef_id FROM ({_INPUTS}))
 """
+
+
+def marginal_value(order: DataFrame, scenarios: DataFrame) -> DataFrame:
+    """Per usable scenario: the next zone money would go to and what one more dollar buys there.
+
+    The marginal zone is the lowest-ranked zone the budget does not fund in full (the
+    partly funded one, if any). Its weight per dollar is the budget's shadow price in the
+    allocation problem; 0 when every zone is fully funded. Grouped per scenario with
+    partial aggregation, so no task holds a scenario's rows.
+    """
+    budgets = usable_scenarios(scenarios)
+    n = budgets.count()
+    side = F.broadcast(budgets) if n <= SCENARIO_BROADCAST_LIMIT else budgets
+    rows = plan_rows(order.join(side, how="cross"), F.col("budget"))
+    open_rows = rows.filter(F.col("spend_exact") < F.col("full_cost"))
+    pick = F.min(F.struct("rank", "reef_id", "weight", "unit_cost", "spend_exact", "full_cost"))
+    marginal = open_rows.groupBy("scenario_id").agg(pick.alias("m"))
+    out = budgets.join(marginal, "scenario_id", "left")
+    return out.select(
+        "scenario_id", "budget",
+        F.col("m.reef_id").alias("marginal_reef_id"),
+        F.col("m.rank").alias("marginal_rank"),
+        F.coalesce(F.col("m.weight") / F.col("m.unit_cost"), F.lit(0.0)).alias("weight_per_usd"),
+        F.coalesce(F.col("m.full_cost") - F.col("m.spend_exact"), F.lit(0.0)).alias("usd_to_fund_in_full"),
+    )

@@ -194,3 +194,24 @@ WITH s AS (
 SELECT "partition", "offset", reef_id, sst_celsius, bleaching_risk AS given_risk, expected_risk
 FROM s WHERE bleaching_risk IS NULL OR isnan(bleaching_risk) OR abs(bleaching_risk - expected_risk) > 0.00005
 """
+
+
+def sst_trend(daily: DataFrame) -> DataFrame:
+    """Per zone id: least-squares trend of daily mean SST in degrees per year, over days with a mean.
+
+    ``daily`` is the daily window table (``windowed_risk`` with a one-day size). Zones
+    with fewer than two such days get no row.
+    """
+    day = F.unix_seconds(F.col("window_start")) / 86400.0
+    rows = daily.filter(F.col("avg_sst").isNotNull()).select("reef_id", day.alias("day"), "avg_sst", "window_start")
+    out = rows.groupBy("reef_id").agg(
+        (F.regr_slope("avg_sst", "day") * 365.25).alias("trend_c_per_year"),
+        F.regr_count("avg_sst", "day").alias("n_days"),
+        F.avg("avg_sst").alias("mean_daily_sst"),
+        F.min("window_start").alias("first_day"),
+        F.max("window_start").alias("last_day"),
+    )
+    return out.filter(F.col("n_days") >= 2).select(
+        "reef_id", "n_days", F.to_date("first_day").alias("first_day"), F.to_date("last_day").alias("last_day"),
+        "mean_daily_sst", "trend_c_per_year",
+    )

@@ -396,3 +396,15 @@ def republish_clean_messages(spark: SparkSession, data_dir: str, topic_path: str
     jobs.republish_clean(messages(spark, data_dir), target)
     stored = spark.read.parquet(target)
     return stored.select("source_partition", "source_offset", *msg.FIELDS, "value")
+
+
+# ---- further planning views ---------------------------------------------------------------
+
+def zone_risk_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Warming trend per zone id from its daily mean SSTs."""
+    return zn.sst_trend(daily_zone_risk(spark, data_dir))
+
+
+def scenario_marginal_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per scenario, the next zone to fund and the impact weight one more dollar buys."""
+    return alloc.marginal_value(order_rows(spark, data_dir), scenarios(spark, data_dir))

@@ -53,6 +53,15 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark).rstrip('/')}/tidewater/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def task_parallelism(spark: SparkSession) -> int:
+    """Partitions for CPU-heavy per-row or per-group Python work: at least one per core.
+
+    An explicit partition count is kept by adaptive execution, which would otherwise merge
+    small shuffle outputs into a few tasks and leave most cores idle.
+    """
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialize ``df`` in the shared checkpoint folder so retries never recompute upstream."""
     shared_dir(df.sparkSession)
