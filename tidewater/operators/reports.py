@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tidewater.config import DEFAULTS, PlanParams
 from tidewater.functions.scoring import abbreviate, risk_label
+from tidewater.operators.ordered import ordered_prefix
 
 LABELS = ("Normal", "Watch", "High Risk", "Critical")
 
@@ -65,18 +66,16 @@ def label_counts(status: DataFrame) -> DataFrame:
 def rank_by_risk(zone_risk: DataFrame, k: int | None = None) -> DataFrame:
     """Zones by mean score descending, then id, name, lat, lon ascending (nulls last).
 
-    A global rank is one ordered pass; with ``k`` set, Spark plans a top-k per partition
-    before the single merge, so only k rows per partition move.
+    The full ranking is distributed (``ordered_prefix``); with ``k`` set, Spark plans a
+    top-k per partition before the single merge, so only k rows per partition move.
     """
     order = [F.col("avg_risk_score").desc_nulls_last()] + [F.col(c).asc_nulls_last() for c in ("reef_id", "name", "lat", "lon")]
-    ranked = zone_risk
+    columns = ["reef_id", "name", "lat", "lon", "avg_risk_score", "avg_sst"]
     if k is not None:
-        ranked = ranked.orderBy(*order).limit(k)
-    w = Window.orderBy(*order)
-    return ranked.select(
-        F.row_number().over(w).cast("bigint").alias("rank"),
-        "reef_id", "name", "lat", "lon", "avg_risk_score", "avg_sst",
-    )
+        top = zone_risk.orderBy(*order).limit(k)
+        return top.select(F.row_number().over(Window.orderBy(*order)).cast("bigint").alias("rank"), *columns)
+    ranked = ordered_prefix(zone_risk.select(*columns), order)
+    return ranked.select(F.col("rank").cast("bigint"), *columns)
 
 
 def preview(scored: DataFrame, n: int = 20) -> DataFrame:
