@@ -215,7 +215,7 @@ def sst_ingest_round(spark: SparkSession, data_dir: str, log_path: str | None =
 
 def zone_risk_batch_job(spark: SparkSession, data_dir: str, zone_risk_path: str | None = None) -> DataFrame:
     target = zone_risk_path or scratch_path(spark, "zone_risk")
-    return jobs.zone_risk_batch_job(messages(spark, data_dir), target, show=False)
+    return jobs.zone_risk_batch_job(messages(spark, data_dir), target, show=True)
 
 
 def audit_zone_risk_output(spark: SparkSession, data_dir: str, zone_risk_path: str | None = None) -> DataFrame:
@@ -388,7 +388,7 @@ def arrival_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_messages(spark: SparkSession, data_dir: str, work_path: str | None = None) -> DataFrame:
     base = (work_path or scratch_path(spark, "validate")).rstrip("/")
-    return jobs.validate_job(messages(spark, data_dir), f"{base}/clean", f"{base}/quarantine")
+    return jobs.validate_job(messages(spark, data_dir), f"{base}/clean", f"{base}/quarantine", show_counts=True)
 
 
 def republish_clean_messages(spark: SparkSession, data_dir: str, topic_path: str | None = None) -> DataFrame:
