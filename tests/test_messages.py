@@ -111,3 +111,16 @@ def test_sst_trend_of_a_warming_zone(spark):
     daily = zn.windowed_risk(msg.with_event_time(msg.score_observations(log_rows(spark, values))), "1 day")
     row = zn.sst_trend(daily).collect()[0]
     assert row.n_days == 20 and abs(row.trend_c_per_year - 3.6525) < 1e-6
+
+
+def test_non_string_values_and_trailing_text(spark):
+    # Made-up messages with JSON values of the wrong kind in string fields.
+    values = [b'{"reef_id": "A", "name": true, "sst_celsius": 29.5}', b'{"reef_id": "B", "name": "true", "data_source": {"x": 1}}',
+              b'{"reef_id": "C", "name": "[x]", "timestamp": [1]}', b'{"reef_id": "D"} junk', b'{"reef_id": "E"}  \n',
+              b'{"reef_id": false}']
+    raw = log_rows(spark, values)
+    got = {r.offset: (r.reef_id, r.name, r.data_source, r.timestamp) for r in msg.decode(raw).collect()}
+    assert got == {0: ("A", None, None, None), 1: ("B", "true", None, None), 2: ("C", "[x]", None, None),
+                   3: (None, None, None, None), 4: ("E", None, None, None), 5: (None, None, None, None)}
+    reasons = {r.offset: r.reason for r in msg.validate(raw).collect()}
+    assert reasons == {0: "bad_field", 1: "bad_field", 2: "bad_field", 3: "unparseable", 4: "no_sst", 5: "bad_field"}

@@ -48,13 +48,25 @@ def _is_object(text: Column, typed: Column, swapped: Column) -> Column:
     # swapped parse holds that field as text, which tells the two cases apart.
     numbers_as_text = F.coalesce(*[swapped[f] for f in NUMBER_FIELDS])
     syntax_error = typed[_CORRUPT].isNotNull() & numbers_as_text.isNull()
-    return F.coalesce(F.is_valid_utf8(text) & typed.isNotNull() & ~syntax_error, F.lit(False))
+    # The reader stops after the first complete object; anything but white space after it
+    # makes the message incomplete JSON.
+    ends_object = F.rtrim(F.translate(text, "\t\r\n", "   ")).endswith("}")
+    return F.coalesce(F.is_valid_utf8(text) & typed.isNotNull() & ~syntax_error & ends_object, F.lit(False))
 
 
-def _string_is_number(typed: Column, swapped: Column, f: str) -> Column:
+def _string_is_number(typed: Column, swapped: Column, f: str, text: Column | None = None) -> Column:
     # The swapped parse reads a string field as a double: it succeeds for JSON numbers,
     # and also for the strings "NaN"/"Infinity", which the typed parse returns unquoted.
-    return swapped[f].isNotNull() & ~typed[f].isin(_NON_FINITE_WORDS)
+    number = swapped[f].isNotNull() & ~typed[f].isin(_NON_FINITE_WORDS)
+    if text is None:
+        return number
+    # A boolean, object or array comes back from the typed parse as its JSON text. Only
+    # rows whose text looks like one are parsed once more, as a Variant, to read the
+    # field's JSON type; other rows pay nothing extra.
+    looks = typed[f].isin("true", "false") | typed[f].startswith("{") | typed[f].startswith("[")
+    kind = F.schema_of_variant(F.try_variant_get(F.try_parse_json(text), f"$.{f}", "variant"))
+    structured = F.when(looks, F.coalesce(kind != "STRING", F.lit(False))).otherwise(F.lit(False))
+    return number | structured
 
 
 def _number_is_string(typed: Column, swapped: Column, f: str) -> Column:
@@ -66,9 +78,9 @@ def _number_is_string(typed: Column, swapped: Column, f: str) -> Column:
     return swapped[f].isNotNull() & (typed[f].isNull() | from_string)
 
 
-def _field(typed: Column, swapped: Column, ok: Column, f: str) -> Column:
+def _field(typed: Column, swapped: Column, ok: Column, f: str, text: Column | None = None) -> Column:
     if f in STRING_FIELDS:
-        keep = ok & ~F.coalesce(_string_is_number(typed, swapped, f), F.lit(False))
+        keep = ok & ~F.coalesce(_string_is_number(typed, swapped, f, text), F.lit(False))
     else:
         keep = ok & ~F.coalesce(_number_is_string(typed, swapped, f), F.lit(False))
     return F.when(keep, typed[f]).otherwise(F.lit(None).cast(FIELD_TYPES[f]))
@@ -92,7 +104,7 @@ def decode(raw: DataFrame, keep: tuple[str, ...] | None = None) -> DataFrame:
     staged = raw.select(*keep, typed.alias("_t"), swapped.alias("_s"), text.alias("_text"))
     ok = _is_object(F.col("_text"), F.col("_t"), F.col("_s"))
     staged = staged.withColumn("_ok", ok)
-    fields = [_field(F.col("_t"), F.col("_s"), F.col("_ok"), f).alias(f) for f in FIELDS]
+    fields = [_field(F.col("_t"), F.col("_s"), F.col("_ok"), f, F.col("_text")).alias(f) for f in FIELDS]
     return _barrier(staged, keep, fields)
 
 
@@ -144,14 +156,15 @@ def validate(raw: DataFrame, keep: tuple[str, ...] | None = None) -> DataFrame:
     t, s = F.col("_t"), F.col("_s")
     staged = staged.withColumn("_ok", _is_object(F.col("_text"), t, s))
     ok = F.col("_ok")
-    rid_is_number = F.coalesce(_string_is_number(t, s, "reef_id"), F.lit(False))
+    txt = F.col("_text")
+    rid_is_number = F.coalesce(_string_is_number(t, s, "reef_id", txt), F.lit(False))
     no_reef_id = t["reef_id"].isNull() | (~rid_is_number & t["reef_id"].rlike(r"(?U)^\s*$"))
-    bad = [F.coalesce(_string_is_number(t, s, f), F.lit(False)) for f in STRING_FIELDS]
+    bad = [F.coalesce(_string_is_number(t, s, f, txt), F.lit(False)) for f in STRING_FIELDS]
     bad += [F.coalesce(_number_is_string(t, s, f), F.lit(False)) for f in NUMBER_FIELDS]
     bad_field = bad[0]
     for b in bad[1:]:
         bad_field = bad_field | b
-    fields = {f: _field(t, s, ok, f) for f in FIELDS}
+    fields = {f: _field(t, s, ok, f, txt) for f in FIELDS}
     no_sst = fields["sst_celsius"].isNull() | F.isnan(fields["sst_celsius"])
     bad_ts = ~is_strict_timestamp(fields["timestamp"])
     reason = (
