@@ -40,8 +40,13 @@ def scored(spark: SparkSession, data_dir: str, keep=("partition", "offset")) ->
     return msg.score_observations(messages(spark, data_dir), keep=keep)
 
 
+def keyed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scored readings without log positions, for jobs that only aggregate them."""
+    return scored(spark, data_dir, keep=())
+
+
 def zone_risk_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return zn.zone_risk(scored(spark, data_dir))
+    return zn.zone_risk(keyed(spark, data_dir))
 
 
 def catalog(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,7 +58,7 @@ def scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def order_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return alloc.funding_order(alloc.allocation_inputs(scored(spark, data_dir), catalog(spark, data_dir)))
+    return alloc.funding_order(alloc.allocation_inputs(keyed(spark, data_dir), catalog(spark, data_dir)))
 
 
 def sweep_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,15 +80,15 @@ def zone_risk(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def zone_risk_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
-    return zn.zone_risk_by_source(scored(spark, data_dir))
+    return zn.zone_risk_by_source(keyed(spark, data_dir))
 
 
 def zone_identity_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return zn.identity_conflicts(scored(spark, data_dir))
+    return zn.identity_conflicts(keyed(spark, data_dir))
 
 
 def zone_data_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = msg.with_event_time(scored(spark, data_dir, keep=("partition", "offset", "value")))
+    rows = msg.with_event_time(scored(spark, data_dir, keep=("value",)))
     return zn.data_quality(rows)
 
 
@@ -92,11 +97,11 @@ def bleaching_risk_recheck(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_zone_risk(spark: SparkSession, data_dir: str) -> DataFrame:
-    return zn.windowed_risk(msg.with_event_time(scored(spark, data_dir)), "1 day")
+    return zn.windowed_risk(msg.with_event_time(keyed(spark, data_dir)), "1 day")
 
 
 def sliding_zone_risk(spark: SparkSession, data_dir: str) -> DataFrame:
-    return zn.windowed_risk(msg.with_event_time(scored(spark, data_dir)), "7 days", "1 day")
+    return zn.windowed_risk(msg.with_event_time(keyed(spark, data_dir)), "7 days", "1 day")
 
 
 def fleet_overview_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,15 +138,15 @@ def rank_zones_by_risk(spark: SparkSession, data_dir: str, k: int | None = None)
 # ---- planning ------------------------------------------------------------------------------
 
 def allocation_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return alloc.allocation_inputs(scored(spark, data_dir), catalog(spark, data_dir))
+    return alloc.allocation_inputs(keyed(spark, data_dir), catalog(spark, data_dir))
 
 
 def uncatalogued_zones(spark: SparkSession, data_dir: str) -> DataFrame:
-    return alloc.uncatalogued(scored(spark, data_dir), catalog(spark, data_dir))
+    return alloc.uncatalogued(keyed(spark, data_dir), catalog(spark, data_dir))
 
 
 def zones_without_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return alloc.zones_without_readings(scored(spark, data_dir), catalog(spark, data_dir))
+    return alloc.zones_without_readings(keyed(spark, data_dir), catalog(spark, data_dir))
 
 
 def funding_order(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -226,7 +231,7 @@ def audit_zone_risk_output(spark: SparkSession, data_dir: str, zone_risk_path: s
 def budget_plan_job(spark: SparkSession, data_dir: str, work_path: str | None = None,
                     budget: float = DEFAULTS.default_budget) -> DataFrame:
     base = (work_path or scratch_path(spark, "budget_plan")).rstrip("/")
-    jobs.write_zone_scores(scored(spark, data_dir), f"{base}/zone_scores")
+    jobs.write_zone_scores(keyed(spark, data_dir), f"{base}/zone_scores")
     return jobs.budget_plan_job(spark, f"{base}/zone_scores", catalog(spark, data_dir), f"{base}/plan", budget)
 
 
