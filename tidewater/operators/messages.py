@@ -4,11 +4,13 @@ A message value is UTF-8 JSON with eight fields. Decoding keeps JSON types exact
 a field holding the wrong JSON type is null while the other fields stay filled, and a
 value that is not one complete JSON object decodes to eight nulls.
 
-Exact typing is done with two native ``from_json`` parses. The *typed* parse reads
-string fields as strings and number fields as doubles. The *swapped* parse reads the
-string fields as doubles and the number fields as strings. Together they tell a JSON
-number from a JSON string in every field, and the bare token ``NaN`` (a number) from
-the string ``"NaN"``, without any Python in the hot path.
+Exact typing is done with native parses and no Python in the hot path. The *typed*
+``from_json`` parse reads string fields as strings and number fields as doubles. A second
+parse reads the number fields as text, which tells a JSON number from a JSON string and
+the bare token ``NaN`` (a number, returned quoted) from the string ``"NaN"``. Neither
+parse raises on a clean message, so clean messages cost two plain parses. A string field
+is looked at again only when its text could come from a number, boolean, object or array;
+those rare rows are parsed once more as a Variant to read the field's JSON type.
 """
 
 from __future__ import annotations
@@ -29,9 +31,13 @@ OBSERVATION_DDL = ", ".join(f"{f} {FIELD_TYPES[f]}" for f in FIELDS)
 _CORRUPT = "_corrupt"
 _OPTS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT, "allowNonNumericNumbers": "true"}
 _TYPED = ", ".join(f"`{f}` {FIELD_TYPES[f]}" for f in FIELDS) + f", {_CORRUPT} string"
-_SWAPPED = ", ".join(f"`{f}` {'double' if f in STRING_FIELDS else 'string'}" for f in FIELDS) + f", {_CORRUPT} string"
+_SWAPPED = ", ".join(f"`{f}` string" for f in NUMBER_FIELDS) + f", {_CORRUPT} string"
 # Strings the JSON reader turns into non-finite doubles; as text they identify a JSON string.
 _NON_FINITE_WORDS = ["NaN", "+NaN", "-NaN", "Infinity", "+Infinity", "-Infinity", "INF", "+INF", "-INF"]
+# How a bare non-finite number token comes back when read as text: quoted.
+_BARE_NON_FINITE = ['"NaN"', '"Infinity"', '"-Infinity"']
+# Text of a JSON number.
+_NUMBER_TEXT = r"^-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
 
 
 def _text(value: Column) -> Column:
@@ -50,23 +56,21 @@ def _is_object(text: Column, typed: Column, swapped: Column) -> Column:
     syntax_error = typed[_CORRUPT].isNotNull() & numbers_as_text.isNull()
     # The reader stops after the first complete object; anything but white space after it
     # makes the message incomplete JSON.
-    ends_object = F.rtrim(F.translate(text, "\t\r\n", "   ")).endswith("}")
+    last = F.substring(text, -1, 1)
+    ends_object = (F.when(last == "}", F.lit(True))
+                   .when(last.isin(" ", "\t", "\r", "\n"), F.rtrim(F.translate(text, "\t\r\n", "   ")).endswith("}"))
+                   .otherwise(F.lit(False)))
     return F.coalesce(F.is_valid_utf8(text) & typed.isNotNull() & ~syntax_error & ends_object, F.lit(False))
 
 
 def _string_is_number(typed: Column, swapped: Column, f: str, text: Column | None = None) -> Column:
-    # The swapped parse reads a string field as a double: it succeeds for JSON numbers,
-    # and also for the strings "NaN"/"Infinity", which the typed parse returns unquoted.
-    number = swapped[f].isNotNull() & ~typed[f].isin(_NON_FINITE_WORDS)
-    if text is None:
-        return number
-    # A boolean, object or array comes back from the typed parse as its JSON text. Only
-    # rows whose text looks like one are parsed once more, as a Variant, to read the
-    # field's JSON type; other rows pay nothing extra.
-    looks = typed[f].isin("true", "false") | typed[f].startswith("{") | typed[f].startswith("[")
+    """True when a string field holds a JSON value that is not a string."""
+    t = typed[f]
+    bare = t.isin(*_BARE_NON_FINITE)
+    looks = (t.rlike(_NUMBER_TEXT) | t.isin("true", "false", *_NON_FINITE_WORDS)
+             | t.startswith("{") | t.startswith("["))
     kind = F.schema_of_variant(F.try_variant_get(F.try_parse_json(text), f"$.{f}", "variant"))
-    structured = F.when(looks, F.coalesce(kind != "STRING", F.lit(False))).otherwise(F.lit(False))
-    return number | structured
+    return bare | F.when(looks, F.coalesce(kind != "STRING", F.lit(False))).otherwise(F.lit(False))
 
 
 def _number_is_string(typed: Column, swapped: Column, f: str) -> Column:
