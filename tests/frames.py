@@ -24,7 +24,7 @@ def _normalize(df: pd.DataFrame) -> pd.DataFrame:
         if isinstance(df[c].dtype, pd.DatetimeTZDtype):
             df[c] = df[c].dt.tz_convert("UTC").dt.tz_localize(None)
         elif df[c].dtype == object:
-            df[c] = df[c].map(lambda v: bytes(v) if isinstance(v, (bytes, bytearray, memoryview)) else v)
+            df[c] = df[c].map(lambda v: bytes(v).hex() if isinstance(v, (bytes, bytearray, memoryview)) else v)
     return df
 
 
