@@ -1,4 +1,4 @@
-"""Closed-form allocation: the five-zone fixture, properties, and independence from partitioning."""
+"""Closed-form allocation: five zones with known plans, properties, and independence from partitioning."""
 
 import pytest
 from hypothesis import given, settings

@@ -98,17 +98,22 @@ def _directions() -> Column:
 
     along_rows = F.flatten(F.transform("rows", lambda r: F.array(unit(r["a2"], -r["a1"]), unit(-r["a2"], r["a1"]))))
     cands = F.concat(F.array(unit(F.lit(1.0), F.lit(0.0)), unit(F.lit(0.0), F.lit(1.0))), along_rows)
-    homogeneous = lambda d: F.forall("rows", lambda r: (
-        F.when(r["sense"] == "<=", r["a1"] * d["d1"] + r["a2"] * d["d2"] <= EPS)
-        .when(r["sense"] == ">=", r["a1"] * d["d1"] + r["a2"] * d["d2"] >= -EPS)
-        .otherwise(F.abs(r["a1"] * d["d1"] + r["a2"] * d["d2"]) <= EPS)))
+    def homogeneous(d: Column) -> Column:
+        return F.forall("rows", lambda r: (
+            F.when(r["sense"] == "<=", r["a1"] * d["d1"] + r["a2"] * d["d2"] <= EPS)
+            .when(r["sense"] == ">=", r["a1"] * d["d1"] + r["a2"] * d["d2"] >= -EPS)
+            .otherwise(F.abs(r["a1"] * d["d1"] + r["a2"] * d["d2"]) <= EPS)))
+
     return F.filter(cands, lambda d: d["d1"].isNotNull() & (d["d1"] >= -EPS) & (d["d2"] >= -EPS) & homogeneous(d))
 
 
 def best_vertex(two_f: DataFrame) -> DataFrame:
     """Status, optimum and an optimal vertex per problem, plus the distinct optimal points."""
     sense = F.when(F.col("is_max"), 1.0).otherwise(-1.0)
-    gain = lambda d: sense * (F.col("cost1") * d["d1"] + F.col("cost2") * d["d2"])
+
+    def gain(d: Column) -> Column:
+        return sense * (F.col("cost1") * d["d1"] + F.col("cost2") * d["d2"])
+
     dirs = _directions()
     feas = F.col("feasible")
     best = F.aggregate(feas, F.lit(None).cast("double"), lambda acc, p: F.when(
