@@ -55,6 +55,9 @@ def ordered_prefix(df: DataFrame, order: list[Column], sums: dict[str, Column] |
     full_order = [F.col(g).asc_nulls_first() for g in group] + list(order)
     sum_names = [f"_v_{k}" for k in sums]
     staged = df.withColumns({f"_v_{k}": v.cast("bigint") for k, v in sums.items()})
+    # Range partitioning samples its input in a job of its own before shuffling it; stored
+    # input keeps the upstream plan (decoding, aggregation) from running twice.
+    staged = cut_lineage(staged)
     ranged = (staged.repartitionByRange(parts, *full_order)
               .sortWithinPartitions(*full_order)
               .withColumn(_PART, F.spark_partition_id()))
