@@ -162,10 +162,14 @@ def validate_job(raw_log: DataFrame, clean_path: str, quarantine_path: str, show
     Returns one row per message (partition, offset, reef_id, valid, reason), read back
     from the two tables.
     """
-    checked = msg.validate(raw_log)
-    checked.filter("valid").select("partition", "offset", *msg.FIELDS).write.mode("overwrite").parquet(clean_path)
-    checked.filter(~F.col("valid")).select("partition", "offset", "reef_id", "value", "reason").write.mode(
-        "overwrite").parquet(quarantine_path)
+    # Both tables come from one validation pass: kept for the two writes, then released.
+    checked = msg.validate(raw_log).persist()
+    try:
+        checked.filter("valid").select("partition", "offset", *msg.FIELDS).write.mode("overwrite").parquet(clean_path)
+        checked.filter(~F.col("valid")).select("partition", "offset", "reef_id", "value", "reason").write.mode(
+            "overwrite").parquet(quarantine_path)
+    finally:
+        checked.unpersist()
     spark = raw_log.sparkSession
     clean = spark.read.parquet(clean_path).select(
         "partition", "offset", "reef_id", F.lit(True).alias("valid"), F.lit(None).cast("string").alias("reason"))
