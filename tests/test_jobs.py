@@ -75,3 +75,14 @@ def test_republish_is_valid_and_not_doubled(spark, sf0001, work_dir):
     again = msg.validate(stored.select(F.col("source_partition").alias("partition"), F.col("source_offset").alias("offset"),
                                        F.encode("value", "UTF-8").alias("value")))
     assert again.filter(~F.col("valid")).count() == 0
+
+
+def test_validate_job_routes_every_message_once(spark, sf0001, work_dir):
+    from tests.frames import mismatches
+
+    raw = runs.messages(spark, sf0001)
+    got = jobs.validate_job(raw, f"{work_dir}/clean", f"{work_dir}/quarantine").toPandas()
+    expected = msg.validate(raw).select("partition", "offset", "reef_id", "valid", "reason").toPandas()
+    assert mismatches(expected, got) == []
+    quarantine = spark.read.parquet(f"{work_dir}/quarantine")
+    assert quarantine.filter(F.col("reason").isNull()).count() == 0
