@@ -33,9 +33,19 @@ def zone_risk_batch_job(raw_log: DataFrame, zone_risk_path: str, show: bool = Tr
     and a 20-row scored preview are printed, as side outputs.
     """
     scored = msg.score_observations(raw_log, p)
+    if show:
+        scored = scored.persist()  # the preview reads the same scored rows as the table
+    try:
+        return _write_zone_risk(scored, zone_risk_path, show)
+    finally:
+        if show:
+            scored.unpersist()
+
+
+def _write_zone_risk(scored: DataFrame, zone_risk_path: str, show: bool) -> DataFrame:
     risk = zn.zone_risk(scored).drop("n_messages")
     sinks.write_zone_risk(risk, zone_risk_path)
-    stored = raw_log.sparkSession.read.parquet(zone_risk_path)
+    stored = scored.sparkSession.read.parquet(zone_risk_path)
     if show:
         rep.rank_by_risk(stored, 20).show(truncate=False)
         rep.preview(scored, 20).show(truncate=False)
@@ -145,11 +155,14 @@ def daily_run(spark: SparkSession, raw_log: DataFrame, responses: DataFrame, zon
     published = spark.read.parquet(f"{base}/log").select("value")
     history = raw_log.select("value").unionByName(published)
 
-    zone_risk_batch_job(history, f"{base}/zone_risk", show=False, p=p)
-    sinks.audit_output(spark, f"{base}/zone_risk")
-
-    scored = msg.score_observations(history, p, keep=())
-    write_zone_scores(scored, f"{base}/zone_scores")
+    # History is scored once; the zone risk table and the planning input both read it.
+    scored = msg.score_observations(history, p, keep=()).persist()
+    try:
+        _write_zone_risk(scored, f"{base}/zone_risk", show=False)
+        sinks.audit_output(spark, f"{base}/zone_risk")
+        write_zone_scores(scored, f"{base}/zone_scores")
+    finally:
+        scored.unpersist()
     plan = budget_plan_job(spark, f"{base}/zone_scores", zones, f"{base}/plan", budget, p=p)
     return plan.drop("rank")
 
