@@ -11,6 +11,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+_stored: list[str] = []
+
 
 def local_session(cores: int = 8, app: str = "tidewater", extra: dict | None = None) -> SparkSession:
     """A local session for development and tests: UTC, AQE on, UI off."""
@@ -53,6 +55,27 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark).rstrip('/')}/tidewater/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def store_table(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as Parquet in the shared folder and read it back.
+
+    Later steps start from the stored rows, also after an executor is lost, and the planner
+    knows their size, so it broadcasts a table only when it is small. ``remove_tables``
+    deletes what this process stored.
+    """
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    _stored.append(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def remove_tables(spark: SparkSession) -> None:
+    """Delete the tables that ``store_table`` wrote in this process; their readers must be done."""
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    while _stored:
+        path = jvm.org.apache.hadoop.fs.Path(_stored.pop())
+        path.getFileSystem(conf).delete(path, True)
+
+
 def task_parallelism(spark: SparkSession) -> int:
     """Partitions for CPU-heavy per-row or per-group Python work: at least one per core.
 
