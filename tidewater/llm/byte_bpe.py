@@ -112,10 +112,11 @@ def encode(df: DataFrame, path: str, text_col: str = "text") -> DataFrame:
             yield pa.record_batch([
                 *batch.columns, pa.array(coded, pa.binary()),
                 pa.array([packed[4 * (e - n) : 4 * e] for e, n in zip(ends, counts, strict=True)], pa.binary()),
-                pa.array(within[ends] - within[ends - counts], pa.int64())], [*rest.columns, *added])
+                pa.array(within[ends] - within[ends - counts], pa.int64())], [*columns, *added])
 
     added = {"token_ids": T.BinaryType(), "token_starts": T.BinaryType(), "split_tokens": T.LongType()}
     rest = df.drop(*added)
+    columns = rest.columns
     return rest.mapInArrow(run, T.StructType([*rest.schema.fields, *(T.StructField(c, t) for c, t in added.items())]))
 
 
@@ -129,7 +130,8 @@ def decode(df: DataFrame, path: str, ids_col: str = "token_ids") -> DataFrame:
         table = load(path)[1]
         for batch in arrays.slices(batches, ids_col):
             decoded = [b"".join(map(table.__getitem__, array("I", x or b""))) for x in batch[ids_col].to_pylist()]
-            yield pa.record_batch([*batch.columns, pa.array(decoded, pa.binary())], [*rest.columns, "decoded"])
+            yield pa.record_batch([*batch.columns, pa.array(decoded, pa.binary())], [*columns, "decoded"])
 
     rest = df.drop("decoded")
+    columns = rest.columns
     return rest.mapInArrow(run, T.StructType([*rest.schema.fields, T.StructField("decoded", T.BinaryType())]))

@@ -211,3 +211,17 @@ def near_duplicates(
     component = grouped.join(grouped.groupBy("root").agg(F.min("first_id").alias("component")), "root").select("class", "component")
     found = described.join(component, "class", "left").select("id", "n_shingles", F.when(F.col("class").isNull(), F.col("id")).otherwise(F.col("component")).alias("component_id"))
     return found.select(F.col("id").alias(id_col), "n_shingles", "component_id", F.col("id").eqNullSafe(F.col("component_id")).alias("kept"))
+
+
+def deduplicate(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", *, width: int = 5, percent: int = 80) -> DataFrame:
+    """One row of each group of near-duplicates, that with the smallest id, with all columns.
+
+    Of equal rows one stays. Rows with a null id stay if no row of their group has an id and
+    no other row without one comes before them.
+    """
+    row = F.xxhash64(*df.columns)
+    key = F.struct(F.col(id_col).isNull().alias("unknown"), F.col(id_col).alias("id"), row.alias("row"))
+    found = near_duplicates(df.select(key.alias("key"), F.col(text_col).alias("text")), "key", "text", width=width, percent=percent)
+    kept = found.where("kept").select(F.col("key.row").alias("kept row")).distinct()
+    marked = df.withColumn("kept row", row)
+    return marked.join(kept, "kept row", "left_semi").dropDuplicates(["kept row"]).select(df.columns)

@@ -86,14 +86,17 @@ class TokenCounter:
         return len(parts) - 1 + sum(sum(map(self.pieces.__getitem__, PIECES.findall(p))) for p in parts)
 
 
-_counter = lru_cache(maxsize=2)(TokenCounter)
+@lru_cache(maxsize=2)
+def counter(path: str) -> TokenCounter:
+    """The counter for a vocabulary file, read once per worker."""
+    return TokenCounter(path)
 
 
 def token_count(text: Column, path: str) -> Column:
     """Tokens of a text under a byte-level BPE file in the tokenizers library's format; 0 for null."""
     @F.pandas_udf("long")
     def counted(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        count = _counter(path).count
+        count = counter(path).count
         for part in texts:
             yield part.map(count).astype("int64")
 
