@@ -2,7 +2,8 @@
 
 A document is its set of word shingles. Documents with equal sets form one class, so any
 number of exact copies costs one class. Classes that share a band of MinHash values are
-candidates. The number of equal MinHash values is read in batches, and a candidate is given
+candidates. Of each MinHash value the last byte is
+kept. The number of equal ones is read in batches, and a candidate is given
 up as soon as the posterior probability that its similarity reaches the threshold falls
 below the accepted miss probability. What survives is confirmed on the full shingle sets.
 
@@ -90,7 +91,7 @@ def _describe(width: int):
                 "id": batch["id"],
                 "class": pa.array([_class_id(s) if len(s) else None for s in sets], pa.int64()),
                 "n_shingles": pa.array([len(s) for s in sets], pa.int64()),
-                "signature": pa.array([x.tobytes() for x in signatures], pa.binary()),
+                "signature": pa.array([x.tobytes() for x in signatures.astype(np.uint8)], pa.binary()),
                 "bands": arrays.int_lists(bands[some].reshape(-1), ends),
             })
     return run
@@ -113,20 +114,20 @@ def _compare(least: dict[int, int]):
     """Count equal MinHash values batch by batch, giving up pairs that fall below the bounds."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            x, y = (arrays.flat(batch[c])[0].view(np.uint32).reshape(-1, HASHES) for c in ("x", "y"))
+            x, y = (arrays.flat(batch[c])[0].reshape(-1, HASHES) for c in ("x", "y"))
             agree, alive = np.zeros(len(x), np.int32), np.arange(len(x))
             for n, fewest in least.items():
                 agree[alive] += (x[alive, n - BATCH : n] == y[alive, n - BATCH : n]).sum(axis=1, dtype=np.int32)
                 alive = alive[agree[alive] >= fewest]
             likely = np.zeros(len(x), bool)
             likely[alive] = True
-            yield pa.record_batch({"a": batch["a"], "b": batch["b"], "agree": pa.array(agree), "likely": pa.array(likely)})
+            yield pa.record_batch({"a": batch["a"], "b": batch["b"], "agree": pa.array(agree)}).filter(pa.array(likely))
     return run
 
 
 def near_duplicates(
     df: DataFrame, id_col: str = "doc_id", text_col: str = "text", *,
-    width: int = 5, percent: int = 80, miss: float = 1e-6,
+    width: int = 5, percent: int = 80, miss: float = 1e-4,
 ) -> DataFrame:
     """Groups of documents whose shingle sets have a Jaccard similarity of ``percent`` or more.
 
@@ -148,17 +149,17 @@ def near_duplicates(
             T.StructField("signature", T.BinaryType()), T.StructField("bands", T.ArrayType(T.LongType())),
         ])), "minhash")
 
-    banded = described.select(F.explode("bands").alias("band"), F.col("id"), F.col("class"))
+    banded = described.select(F.posexplode("bands").alias("place", "band"), F.col("id"), F.col("class"))
     buckets = (
         banded.groupBy("band")
         .agg(F.min(F.struct("id", "class"))["class"].alias("pivot"), F.min("class").alias("low"), F.max("class").alias("high"))
         .where("low <> high").select("band", "pivot")
     )
-    members = store_table(banded.join(buckets, "band").select("band", "pivot", "class").distinct(), "members")
+    members = store_table(banded.join(buckets, "band").select("place", "band", "pivot", "class").distinct(), "members")
     classes = members.select("class").distinct()
     signatures = store_table(
         described.join(classes, "class").groupBy("class")
-        .agg(F.first("signature").alias("signature"), F.min("id").alias("id")), "signatures")
+        .agg(F.first("signature").alias("signature"), F.first("bands").alias("bands"), F.min("id").alias("id")), "signatures")
 
     bits = arrays.bitmap(signatures.select(arrays.bitmap_slot("id").alias("slot")), "slot")
     sets = store_table(
@@ -170,7 +171,7 @@ def near_duplicates(
         x = signatures.select(F.col("class").alias("a"), F.col("signature").alias("x"))
         y = signatures.select(F.col("class").alias("b"), F.col("signature").alias("y"))
         return pairs.join(x, "a").join(y, "b").select("a", "b", "x", "y").mapInArrow(
-            _compare(least), "a long, b long, agree int, likely boolean")
+            _compare(least), "a long, b long, agree int")
 
     def confirmed(pairs: DataFrame) -> DataFrame:
         x = sets.select(F.col("class").alias("a"), F.col("shingles").alias("x"))
@@ -194,14 +195,19 @@ def near_duplicates(
     placed = (
         members.join(to_pivot.select(F.col("a").alias("class"), F.col("b").alias("pivot"), "agree"), ["class", "pivot"], "left")
         .join(groups.withColumnRenamed("node", "class"), "class", "left")
-        .select("band", "class", F.coalesce("agree", F.lit(HASHES)).alias("agree"), F.coalesce("root", "class").alias("root")))
+        .select("place", "band", "class", F.coalesce("agree", F.lit(HASHES)).alias("agree"), F.coalesce("root", "class").alias("root")))
     open_bands = placed.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high").select("band")
-    placed = store_table(placed.join(open_bands, "band"), "placed")
-    one, other = (placed.select("band", *(F.col(c).alias(c + n) for c in ("class", "agree", "root"))) for n in "12")
+    before = {f"before{k}": F.get("bands", F.col("place") - k) for k in range(1, 5)}
+    placed = store_table(
+        placed.join(open_bands, "band").join(signatures.select("class", "bands"), "class").withColumns(before).drop("bands", "place"), "placed")
+    one, other = (placed.select("band", *(F.col(c).alias(c + n) for c in ("class", "agree", "root", *before))) for n in "12")
+    # Classes that also share one of the four bands before this one were paired earlier.
+    again = F.coalesce(F.greatest(*(F.col(f"{c}1") == F.col(f"{c}2") for c in before)), F.lit(False))
     rest = one.join(other, "band").where(
         (F.col("root1") < F.col("root2")) & (F.abs(F.col("agree1") - F.col("agree2")) <= HASHES - least[HASHES])
+        & ~again
     ).select(F.col("class1").alias("a"), F.col("class2").alias("b")).distinct()
-    more = store_table(confirmed(compared(rest, least).where("likely").select("a", "b")), "links")
+    more = store_table(confirmed(compared(rest, least).select("a", "b")), "links")
     groups = connected_components(links.union(more))
 
     grouped = (
