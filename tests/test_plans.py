@@ -10,7 +10,8 @@ def _plan(df) -> str:
 def test_scoring_stays_in_the_jvm(spark, sf0001):
     plan = _plan(runs.zone_risk(spark, sf0001))
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
-    assert plan.count("from_json") == 2
+    # Two parses of whole messages; single fields are parsed again only where their type is in doubt.
+    assert plan.count("StructField(_corrupt") == 2
 
 
 def test_scan_reads_only_needed_columns(spark, sf0001):

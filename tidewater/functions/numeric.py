@@ -1,7 +1,8 @@
 """Exact rounding helpers.
 
 Means are rounded from exact decimal sums rather than from a floating-point average,
-so the fourth decimal does not depend on summation order or partitioning.
+so the fourth decimal does not depend on summation order or partitioning. Values too
+large for these decimals (1e12 and more) are summed as doubles beside them.
 """
 
 from __future__ import annotations
@@ -19,6 +20,23 @@ def exact(c: Column) -> Column:
     return F.when(~F.isnan(c), c.try_cast(VALUE_DECIMAL))
 
 
+def outsized(c: Column) -> Column:
+    """A double that ``exact`` can't hold; null for all other values."""
+    return F.when(c.isNotNull() & ~F.isnan(c) & exact(c).isNull(), c)
+
+
+def mean_with_outsized(total: Column, n: Column, large: Column, digits: int = 4) -> Column:
+    """The mean of ``n`` values: ``total`` sums the exact ones, ``large`` the outsized ones (null without any)."""
+    inexact = F.round((F.coalesce(total.cast("double"), F.lit(0.0)) + large) / n, digits)
+    return F.when(large.isNull(), mean_half_up(total, n, digits)).otherwise(inexact)
+
+
+def mean_of(c: Column, digits: int = 4) -> Column:
+    """Aggregate: the rounded mean of the non-null, non-NaN values of a double."""
+    usable = F.count(F.when(~F.isnan(c), c))
+    return mean_with_outsized(F.sum(exact(c)), usable, F.sum(outsized(c)), digits)
+
+
 def mean_half_up(total: Column, n: Column, digits: int = 4, frac_digits: int = 10) -> Column:
     """Round ``total / n`` half away from zero to ``digits`` places; null when ``n`` is 0.
 

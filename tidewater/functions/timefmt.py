@@ -6,10 +6,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Date and time, 'T' or space separator, optional fraction, optional Z or +/-HH:MM offset.
-_LENIENT = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})?$"
+_LENIENT = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})?\z"
 # Date and time with 'T' separator and an explicit offset.
-_STRICT = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})$"
-_HAS_OFFSET = r"(Z|[+-]\d{2}:\d{2})$"
+_STRICT = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})\z"
+_HAS_OFFSET = r"(Z|[+-]\d{2}:\d{2})\z"
 
 
 def _instant(text: Column) -> Column:
@@ -29,6 +29,11 @@ def is_strict_timestamp(text: Column) -> Column:
     return F.coalesce(text.rlike(_STRICT) & _instant(text).isNotNull(), F.lit(False))
 
 
+def utc_day(ts: Column) -> Column:
+    """The UTC date of an instant, in any session time zone."""
+    return F.to_date(F.to_utc_timestamp(ts, F.current_timezone()))
+
+
 def iso_utc(ts: Column) -> Column:
     """Format an instant as ISO-8601 UTC ending '+00:00', with a six-digit fraction unless zero."""
     # Shift by the session zone's offset so the rendered wall clock is UTC in any session.

@@ -13,16 +13,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.config import DEFAULTS, PlanParams
-from tidewater.functions.numeric import mean_half_up, units
+from tidewater.functions.numeric import mean_of, units
 from tidewater.functions.scoring import objective_weight
 from tidewater.operators.ordered import ordered_prefix
 
-_MONEY = "decimal(24,8)"
+_MONEY = "decimal(30,8)"
+_NARROW_MONEY = "decimal(24,8)"
 _COST = "decimal(12,0)"
 _AREA = "decimal(20,2)"
-# Budgets are capped here when computing spend: far above any total of full costs, and
-# low enough that money stays within decimal(24, 8).
-SPEND_CAP = 9.0e15
+# The largest amount that the wide money type holds. Full costs are 64-bit integers, so
+# their totals stay below it, and a larger budget funds every zone all the same.
+MOST_MONEY = 9.0e21
 # Scenario tables up to this many rows are broadcast into the sweep; larger ones are joined
 # without a hint and Spark plans the product itself.
 SCENARIO_BROADCAST_LIMIT = 100_000
@@ -33,7 +34,7 @@ PLAN_COLUMNS = ["reef_id", "name", "area_restored", "cost_used", "risk_score", "
 def zone_scores(scored: DataFrame) -> DataFrame:
     """Mean score per zone id alone (all identities of an id together) and a seen name."""
     return scored.groupBy("reef_id").agg(
-        mean_half_up(F.sum(units(F.col("risk_score"))), F.count(F.lit(1))).alias("risk_score"),
+        mean_of(F.round("risk_score", 4)).alias("risk_score"),
         F.min("name").alias("seen_name"),
         F.count(F.lit(1)).alias("n_messages"),
     )
@@ -107,14 +108,14 @@ def plan_rows(order: DataFrame, budget: Column) -> DataFrame:
     Money is exact decimal arithmetic: spend = clip(B - start, 0, full cost); area is
     spend / unit cost rounded half to even at 2 places from the exact quotient.
     """
-    # Budgets above the spend cap fund everything; capping keeps decimals narrow enough
-    # that the area quotient is exact to 21 places.
-    b = F.least(budget, F.lit(SPEND_CAP)).cast(_MONEY)
+    b = F.least(budget, F.lit(MOST_MONEY)).cast(_MONEY)
     start = F.col("start_budget").cast(_MONEY)
     full = F.col("full_cost").cast(_MONEY)
     spend = F.least(F.greatest(b - start, F.lit(0).cast(_MONEY)), full).cast(_MONEY)
     cost = F.col("unit_cost").cast(_COST)
-    area = F.bround(F.try_divide(spend, cost), 2).cast(_AREA)
+    # Ordinary amounts are divided in a narrower type, which leaves the quotient 21 places.
+    narrow = F.bround(F.try_divide(spend.try_cast(_NARROW_MONEY), cost), 2).cast(_AREA)
+    area = F.coalesce(narrow, F.bround(F.try_divide(spend, cost), 2).cast(_AREA))
     cost_used = (area * cost).cast("double")
     impact = F.round(area * F.col("risk_score").cast("decimal(20,4)"), 4)
     pct = F.when(budget == 0, F.lit(0.0)).otherwise(F.round(F.try_divide(cost_used * 100, budget), 1))

@@ -10,7 +10,7 @@ parse reads the number fields as text, which tells a JSON number from a JSON str
 the bare token ``NaN`` (a number, returned quoted) from the string ``"NaN"``. Neither
 parse raises on a clean message, so clean messages cost two plain parses. A string field
 is looked at again only when its text could come from a number, boolean, object or array;
-those rare rows are parsed once more as a Variant to read the field's JSON type.
+those rare rows are parsed once more under the type that the text suggests.
 """
 
 from __future__ import annotations
@@ -29,7 +29,8 @@ FIELD_TYPES = {f: ("string" if f in STRING_FIELDS else "double") for f in FIELDS
 OBSERVATION_DDL = ", ".join(f"{f} {FIELD_TYPES[f]}" for f in FIELDS)
 
 _CORRUPT = "_corrupt"
-_OPTS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT, "allowNonNumericNumbers": "true"}
+_OPTS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT, "allowNonNumericNumbers": "true",
+         "allowSingleQuotes": "false"}
 _TYPED = ", ".join(f"`{f}` {FIELD_TYPES[f]}" for f in FIELDS) + f", {_CORRUPT} string"
 _SWAPPED = ", ".join(f"`{f}` string" for f in NUMBER_FIELDS) + f", {_CORRUPT} string"
 # Strings the JSON reader turns into non-finite doubles; as text they identify a JSON string.
@@ -55,11 +56,12 @@ def _is_object(text: Column, typed: Column, swapped: Column) -> Column:
     numbers_as_text = F.coalesce(*[swapped[f] for f in NUMBER_FIELDS])
     syntax_error = typed[_CORRUPT].isNotNull() & numbers_as_text.isNull()
     # The reader stops after the first complete object; anything but white space after it
-    # makes the message incomplete JSON.
-    last = F.substring(text, -1, 1)
-    ends_object = (F.when(last == "}", F.lit(True))
-                   .when(last.isin(" ", "\t", "\r", "\n"), F.rtrim(F.translate(text, "\t\r\n", "   ")).endswith("}"))
-                   .otherwise(F.lit(False)))
+    # makes the message incomplete JSON. When the first closing brace is also the last
+    # character, nothing follows. Otherwise the text must be the only element of an array;
+    # bare non-finite numbers, which that check doesn't know, are read as 0.
+    finite = F.regexp_replace(text, r"(?<=[:\[,\s])[+-]?(NaN|INF|Infinity)(?=[,\]}\s])", "0")
+    alone = F.json_array_length(F.concat(F.lit("["), finite, F.lit("]"))) == 1
+    ends_object = F.when(F.instr(text, "}") == F.length(text), F.lit(True)).otherwise(F.coalesce(alone, F.lit(False)))
     return F.coalesce(F.is_valid_utf8(text) & typed.isNotNull() & ~syntax_error & ends_object, F.lit(False))
 
 
@@ -69,8 +71,16 @@ def _string_is_number(typed: Column, swapped: Column, f: str, text: Column | Non
     bare = t.isin(*_BARE_NON_FINITE)
     looks = (t.rlike(_NUMBER_TEXT) | t.isin("true", "false", *_NON_FINITE_WORDS)
              | t.startswith("{") | t.startswith("["))
-    kind = F.schema_of_variant(F.try_variant_get(F.try_parse_json(text), f"$.{f}", "variant"))
-    return bare | F.when(looks, F.coalesce(kind != "STRING", F.lit(False))).otherwise(F.lit(False))
+    # A value read under another JSON type is there only if it has that type.
+    def reads_as(kind: str) -> Column:
+        return F.from_json(text, f"`{f}` {kind}", _OPTS)[f].isNotNull()
+
+    other = (F.when(t.rlike(_NUMBER_TEXT), reads_as("double"))
+             .when(t.isin("true", "false"), reads_as("boolean"))
+             .when(t.startswith("{"), reads_as("map<string,string>"))
+             .when(t.startswith("["), reads_as("array<string>"))
+             .otherwise(F.lit(False)))
+    return bare | F.when(looks, F.coalesce(other, F.lit(False))).otherwise(F.lit(False))
 
 
 def _number_is_string(typed: Column, swapped: Column, f: str) -> Column:

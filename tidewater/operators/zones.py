@@ -12,8 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.config import DEFAULTS, PlanParams
-from tidewater.functions.numeric import exact, mean_half_up, units
+from tidewater.functions.numeric import exact, mean_half_up, mean_of, mean_with_outsized, outsized
 from tidewater.functions.scoring import bleaching_risk as bleaching_formula
+from tidewater.functions.timefmt import utc_day
 from tidewater.operators.messages import SCORED_SQL
 
 ZONE_KEY = ("reef_id", "name", "lat", "lon")
@@ -28,14 +29,12 @@ def risk_totals(scored: DataFrame, keys=ZONE_KEY) -> DataFrame:
 
     Keeping totals (not means) lets streaming and incremental jobs fold new messages in.
     """
-    sst = exact(F.col("sst_celsius"))
-    bleach = exact(F.col("bleaching_risk"))
+    values = {"sst": F.col("sst_celsius"), "bleach": F.col("bleaching_risk"), "score": F.round("risk_score", 4)}
     return scored.groupBy(*keys).agg(
-        F.sum(sst).alias("sst_sum"),
-        F.count(sst).alias("sst_n"),
-        F.sum(bleach).alias("bleach_sum"),
-        F.count(bleach).alias("bleach_n"),
-        F.sum(units(F.col("risk_score"))).alias("score_sum"),
+        *(F.sum(exact(v)).alias(f"{k}_sum") for k, v in values.items()),
+        *(F.sum(outsized(v)).alias(f"{k}_large") for k, v in values.items()),
+        F.count_if(_usable(F.col("sst_celsius"))).alias("sst_n"),
+        F.count_if(_usable(F.col("bleaching_risk"))).alias("bleach_n"),
         F.count(F.lit(1)).alias("n_messages"),
     )
 
@@ -44,9 +43,9 @@ def means_from_totals(totals: DataFrame, keys=ZONE_KEY) -> DataFrame:
     """Zone risk rows from additive totals: three means rounded half up to 4 places."""
     return totals.select(
         *keys,
-        mean_half_up(F.col("sst_sum"), F.col("sst_n")).alias("avg_sst"),
-        mean_half_up(F.col("bleach_sum"), F.col("bleach_n")).alias("avg_bleaching_risk"),
-        mean_half_up(F.coalesce(F.col("score_sum"), F.lit(0).cast("decimal(30,8)")), F.col("n_messages")).alias("avg_risk_score"),
+        mean_with_outsized(F.col("sst_sum"), F.col("sst_n"), F.col("sst_large")).alias("avg_sst"),
+        mean_with_outsized(F.col("bleach_sum"), F.col("bleach_n"), F.col("bleach_large")).alias("avg_bleaching_risk"),
+        mean_with_outsized(F.coalesce(F.col("score_sum"), F.lit(0).cast("decimal(30,8)")), F.col("n_messages"), F.col("score_large")).alias("avg_risk_score"),
         F.col("n_messages").cast("bigint").alias("n_messages"),
     )
 
@@ -61,11 +60,10 @@ def zone_risk(scored: DataFrame) -> DataFrame:
 
 def zone_risk_by_source(scored: DataFrame) -> DataFrame:
     """Mean SST and score per (zone id, data source), to separate measured from mock readings."""
-    sst = exact(F.col("sst_celsius"))
     return scored.groupBy("reef_id", "data_source").agg(
         F.count(F.lit(1)).alias("n_messages"),
-        mean_half_up(F.sum(sst), F.count(sst)).alias("avg_sst"),
-        mean_half_up(F.sum(units(F.col("risk_score"))), F.count(F.lit(1))).alias("avg_risk_score"),
+        mean_of(F.col("sst_celsius")).alias("avg_sst"),
+        mean_of(F.round("risk_score", 4)).alias("avg_risk_score"),
     )
 
 
@@ -124,27 +122,23 @@ def windowed_risk(scored: DataFrame, size: str = "1 day", slide: str | None = No
     sst = F.col("sst_celsius")
     lat = F.col("lat")
     ok_sst = _usable(sst)
-    anomaly = F.when(ok_sst & _usable(lat),
-                     exact(sst) - (F.lit(p.baseline_c) - F.lit(p.baseline_per_degree) * F.abs(exact(lat))))
+    level, slope = (F.lit(str(x)).cast("decimal(8,4)") for x in (p.baseline_c, p.baseline_per_degree))
+    anomaly = (exact(sst) - (level - slope * F.abs(exact(lat)))).cast("decimal(24,10)")
+    large_anomaly = F.when(ok_sst & _usable(lat) & anomaly.isNull(), sst - (p.baseline_c - p.baseline_per_degree * F.abs(lat)))
     win = F.window("event_time", size, slide or size)
     agg = scored.filter(F.col("event_time").isNotNull()).groupBy("reef_id", win.alias("w")).agg(
         F.count(F.lit(1)).alias("n_readings"),
-        F.sum(exact(sst)).alias("_sst_sum"),
-        F.count(exact(sst)).alias("_sst_n"),
+        mean_of(sst).alias("avg_sst"),
         F.max(F.when(ok_sst, sst)).alias("max_sst"),
-        F.sum(units(F.col("risk_score"))).alias("_score_sum"),
-        F.sum(anomaly).alias("_anom_sum"),
-        F.count(anomaly).alias("_anom_n"),
+        mean_of(F.round("risk_score", 4)).alias("avg_risk_score"),
+        mean_with_outsized(F.sum(anomaly), F.count_if(ok_sst & _usable(lat)), F.sum(large_anomaly)).alias("avg_anomaly"),
     )
     return agg.select(
         "reef_id",
         F.col("w.start").alias("window_start"),
         F.col("w.end").alias("window_end"),
         F.col("n_readings").cast("bigint"),
-        mean_half_up(F.col("_sst_sum"), F.col("_sst_n")).alias("avg_sst"),
-        "max_sst",
-        mean_half_up(F.col("_score_sum"), F.col("n_readings")).alias("avg_risk_score"),
-        mean_half_up(F.col("_anom_sum"), F.col("_anom_n")).alias("avg_anomaly"),
+        "avg_sst", "max_sst", "avg_risk_score", "avg_anomaly",
     )
 
 
@@ -212,6 +206,6 @@ def sst_trend(daily: DataFrame) -> DataFrame:
         F.max("window_start").alias("last_day"),
     )
     return out.filter(F.col("n_days") >= 2).select(
-        "reef_id", "n_days", F.to_date("first_day").alias("first_day"), F.to_date("last_day").alias("last_day"),
+        "reef_id", "n_days", utc_day(F.col("first_day")).alias("first_day"), utc_day(F.col("last_day")).alias("last_day"),
         "mean_daily_sst", "trend_c_per_year",
     )

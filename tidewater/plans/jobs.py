@@ -16,6 +16,7 @@ from tidewater.operators import allocation as alloc
 from tidewater.operators import messages as msg
 from tidewater.operators import reports as rep
 from tidewater.operators import zones as zn
+from tidewater.session import store_table, task_parallelism
 from tidewater.sources import grid, log, sinks
 
 
@@ -110,6 +111,15 @@ def budget_plan_job(spark: SparkSession, scores_path: str, zones: DataFrame, out
     return spark.read.parquet(f"{out_path.rstrip('/')}/allocation").select(*columns)
 
 
+def write_sweep(plans: DataFrame, scenarios: DataFrame, out_path: str) -> DataFrame:
+    """Store the plans of all scenarios and, from them, one summary row per scenario; returns the plans read back."""
+    base = out_path.rstrip("/")
+    sinks.write_table(plans, f"{base}/allocations")
+    stored = plans.sparkSession.read.schema(plans.schema).parquet(f"{base}/allocations")
+    sinks.write_table(alloc.summary(stored, scenarios), f"{base}/summary")
+    return stored
+
+
 # ---- producer round ------------------------------------------------------------------------
 
 def ingest_round(responses: DataFrame, zones: DataFrame, p: PlanParams = DEFAULTS) -> DataFrame:
@@ -139,6 +149,22 @@ def publish_round(messages: DataFrame, log_path: str, topic: str = "reef-sst-rea
     log.publish(log.as_log_rows(messages, topic, "request_day"), log_path, format, options)
 
 
+def fetch_round(zones: DataFrame, day: str, transport: grid.Transport | None = None, tasks: int | None = None,
+                base_url: str = grid.DEFAULT_BASE_URL) -> DataFrame:
+    """Ask the grid service for one day's SST of every zone, over HTTP unless another transport is given.
+
+    The answers are stored before they are returned, so no later step asks again.
+    """
+    requests = grid.grid_requests(zones, day, day, base_url)
+    return store_table(grid.fetch(requests, transport, partitions=tasks or task_parallelism(zones.sparkSession)), "answers")
+
+
+def score_log(spark: SparkSession, zone_risk_path: str, log_path: str | None = None, format: str = "kafka",
+              options: dict | None = None, p: PlanParams = DEFAULTS) -> DataFrame:
+    """Score a whole topic or log folder into the stored zone risk table."""
+    return zone_risk_batch_job(log.read_log(spark, log_path, format, options), zone_risk_path, show=False, p=p)
+
+
 # ---- daily scheduled run ---------------------------------------------------------------------
 
 def daily_run(spark: SparkSession, raw_log: DataFrame, responses: DataFrame, zones: DataFrame,
@@ -152,17 +178,16 @@ def daily_run(spark: SparkSession, raw_log: DataFrame, responses: DataFrame, zon
     base = work_path.rstrip("/")
     day_responses = responses.filter(F.col("request_day") == F.lit(run_day).cast("date"))
     publish_round(ingest_round(day_responses, zones, p), f"{base}/log")
-    published = spark.read.parquet(f"{base}/log").select("value")
+    # A day without answers may leave the log empty, from which no schema can be read.
+    published = spark.read.schema("value binary").parquet(f"{base}/log").select("value")
     history = raw_log.select("value").unionByName(published)
 
     # History is scored once; the zone risk table and the planning input both read it.
-    scored = msg.score_observations(history, p, keep=()).persist()
-    try:
-        _write_zone_risk(scored, f"{base}/zone_risk", show=False)
-        sinks.audit_output(spark, f"{base}/zone_risk")
-        write_zone_scores(scored, f"{base}/zone_scores")
-    finally:
-        scored.unpersist()
+    scored = store_table(
+        msg.score_observations(history, p, keep=()).select(*zn.ZONE_KEY, "sst_celsius", "bleaching_risk", "risk_score"), "scored")
+    _write_zone_risk(scored, f"{base}/zone_risk", show=False)
+    sinks.audit_output(spark, f"{base}/zone_risk")
+    write_zone_scores(scored, f"{base}/zone_scores")
     plan = budget_plan_job(spark, f"{base}/zone_scores", zones, f"{base}/plan", budget, p=p)
     return plan.drop("rank")
 

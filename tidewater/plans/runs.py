@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.config import DEFAULTS
+from tidewater.functions.timefmt import utc_day
 from tidewater.operators import allocation as alloc
 from tidewater.operators import log_audit
 from tidewater.operators import messages as msg
@@ -22,7 +23,7 @@ from tidewater.operators.lp import solve as lp_solve
 from tidewater.operators.lp import standard as lp_standard
 from tidewater.operators.lp import tables as lp_tables
 from tidewater.plans import jobs
-from tidewater.session import cut_lineage, scratch_path
+from tidewater.session import cut_lineage, scratch_path, store_table
 from tidewater.sources import grid
 from tidewater.sources import log as log_source
 from tidewater.streaming import incremental
@@ -105,7 +106,7 @@ def sliding_zone_risk(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fleet_overview_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    daily = daily_zone_risk(spark, data_dir).withColumn("day", F.to_date("window_start"))
+    daily = daily_zone_risk(spark, data_dir).withColumn("day", utc_day(F.col("window_start")))
     return rep.overview(daily, by=("day",)).select("day", "n_zones", "mean_sst", "n_at_risk", "max_risk_score")
 
 
@@ -159,8 +160,10 @@ def allocate_budget(spark: SparkSession, data_dir: str, budget: float = DEFAULTS
     return alloc.allocate(order_rows(spark, data_dir), budget)
 
 
-def budget_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sweep_rows(spark, data_dir)
+def budget_sweep(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
+    """Plan every budget and store two tables: the allocations by scenario, and a summary row each."""
+    base = (out_path or scratch_path(spark, "budget_sweep")).rstrip("/")
+    return jobs.write_sweep(sweep_rows(spark, data_dir), scenarios(spark, data_dir), base)
 
 
 def plan_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -210,7 +213,7 @@ def grid_fallback_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sst_ingest_round(spark: SparkSession, data_dir: str, log_path: str | None = None) -> DataFrame:
     """Build every round's messages from the stored grid answers and publish them."""
-    rows = jobs.ingest_round(responses(spark, data_dir), catalog(spark, data_dir))
+    rows = store_table(jobs.ingest_round(responses(spark, data_dir), catalog(spark, data_dir)), "round")
     target = log_path or scratch_path(spark, "sst_log")
     jobs.publish_round(rows, target)
     return rows.drop("request_day")
@@ -348,9 +351,9 @@ def stream_validate_messages(spark: SparkSession, data_dir: str, work_path: str
     base = (work_path or scratch_path(spark, "stream_validate")).rstrip("/")
     _finish(stream_jobs.stream_validate(message_stream(spark, data_dir), f"{base}/clean", f"{base}/quarantine",
                                         f"{base}/_checkpoint"))
-    cols = ["partition", "offset", "reef_id", "valid", "reason"]
-    return spark.read.parquet(f"{base}/clean").select(*cols).unionByName(
-        spark.read.parquet(f"{base}/quarantine").select(*cols))
+    # Either table may be empty, from which no schema can be read.
+    results = spark.read.schema("partition int, offset bigint, reef_id string, valid boolean, reason string")
+    return results.parquet(f"{base}/clean").unionByName(results.parquet(f"{base}/quarantine"))
 
 
 def stream_windowed_risk(spark: SparkSession, data_dir: str, work_path: str | None = None) -> DataFrame:

@@ -20,15 +20,15 @@ from tidewater.operators import messages as msg
 from tidewater.operators import zones as zn
 from tidewater.sources import sinks
 
-_TOTALS = ["sst_sum", "sst_n", "bleach_sum", "bleach_n", "score_sum", "n_messages"]
+_TOTALS = ["sst_sum", "sst_large", "sst_n", "bleach_sum", "bleach_large", "bleach_n", "score_sum", "score_large", "n_messages"]
 
 
 def last_commit(spark: SparkSession, state: str) -> int:
     """The last committed run number, 0 when nothing has been committed."""
-    try:
-        rows = spark.read.parquet(f"{state}/commits").agg(F.max("run")).collect()
-    except Exception:
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{state}/commits")
+    if not path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path):
         return 0
+    rows = spark.read.schema("run bigint").parquet(f"{state}/commits").agg(F.max("run")).collect()
     return int(rows[0][0] or 0)
 
 
@@ -52,9 +52,12 @@ def run_once(log: DataFrame, state: str, p: PlanParams = DEFAULTS) -> int:
     new_offsets = fresh.groupBy("partition").agg(F.max("offset").alias("max_offset")).collect()
     if not new_offsets:
         return n
+    # Messages that arrive from here on are left to the next run.
+    found = reduce(lambda a, b: a | b, ((F.col("partition") == r["partition"]) & (F.col("offset") <= r["max_offset"]) for r in new_offsets))
+    fresh = fresh.filter(found)
     totals = zn.risk_totals(msg.score_observations(fresh, p))
     if n:
-        totals = spark.read.parquet(f"{state}/totals/run={n}").unionByName(totals)
+        totals = spark.read.parquet(f"{state}/totals/run={n}").unionByName(totals, allowMissingColumns=True)
     merged = totals.groupBy(*zn.ZONE_KEY).agg(*[F.sum(c).alias(c) for c in _TOTALS])
     sinks.write_table(merged, f"{state}/totals/run={n + 1}")
     seen = {int(r["partition"]): int(r["max_offset"]) for r in offsets}
