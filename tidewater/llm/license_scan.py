@@ -21,7 +21,8 @@ NOTICES = {
             "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files"),
     "BSD-3-Clause": ("Use of this source code is governed by a BSD-style license.", "BSD 3-Clause License",
                      "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"),
-    "GPL-3.0": ("This work is licensed under the GNU General Public License, version 3.", "GNU GENERAL PUBLIC LICENSE Version 3, 29 June 2007"),
+    "GPL-3.0": ("Licensed under the GNU General Public License, version 3.",
+                "This work is licensed under the GNU General Public License, version 3.", "GNU GENERAL PUBLIC LICENSE Version 3, 29 June 2007"),
     "GPL-2.0": ("Licensed under the GNU General Public License, version 2.", "GNU GENERAL PUBLIC LICENSE Version 2, June 1991"),
     "LGPL-3.0": ("Licensed under the GNU Lesser General Public License, version 3.", "GNU LESSER GENERAL PUBLIC LICENSE Version 3, 29 June 2007"),
     "AGPL-3.0": ("Licensed under the GNU Affero General Public License, version 3.", "GNU AFFERO GENERAL PUBLIC LICENSE Version 3, 19 November 2007"),
