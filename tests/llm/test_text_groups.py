@@ -69,10 +69,10 @@ def test_deduplication_keeps_one_of_each_group(spark, corpus):
 
 
 def test_pruning_bounds_keep_similar_pairs():
-    least = near.least_agreements(0.8, 1e-4)
+    least = near.least_agreements(0.8, 1e-6)
     draws = np.random.default_rng(1).random((20000, near.HASHES)) < 0.8
     lost = np.any([draws[:, :n].sum(axis=1) < m for n, m in least.items()], axis=0)
-    assert lost.mean() < 0.002
+    assert lost.mean() < 0.0005
 
 
 def test_components_of_chains_and_stars(spark):
