@@ -8,10 +8,11 @@ up as soon as the posterior probability that its similarity reaches the threshol
 below the accepted miss probability. What survives is confirmed on the full shingle sets.
 
 No bucket is expanded into all its pairs. First every class is compared with one pivot of
-each bucket, the class of the smallest document; confirmed links form groups. Then only
-classes of the same bucket that are still in different groups are compared, and only where
-their distances to the pivot allow a link: on signatures, distance is a metric, so classes
-whose agreements with the pivot differ too much cannot agree enough with each other.
+each bucket, the class of the smallest document; confirmed links form groups. Then classes of
+buckets that still hold several groups are paired by their rarest shingles: with shingles
+ordered by frequency, two similar sets have one in common near the start of both. In a large
+group of edited copies the rarest shingles come from the edits, so only copies that share an
+edit, or have hardly any, meet.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -32,6 +34,8 @@ from tidewater.session import store_table
 BANDS, ROWS = 30, 5
 HASHES = BANDS * ROWS
 BATCH = 30
+#: Counters of the frequency table that orders shingles: 1 MB, however many shingles there are.
+COUNTERS = 1 << 18
 _DRAW = np.random.default_rng(11)
 _A = _DRAW.integers(0, 1 << 31, HASHES, dtype=np.uint32)[:, None] * np.uint32(2) + np.uint32(1)
 _B = _DRAW.integers(0, 1 << 32, HASHES, dtype=np.uint32)[:, None]
@@ -125,6 +129,54 @@ def _compare(least: dict[int, int]):
     return run
 
 
+def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many shingles of this partition fall on each counter."""
+    counts = np.zeros(COUNTERS, np.int64)
+    for batch in batches:
+        counts += np.bincount(pc.list_flatten(batch["shingles"]).to_numpy() & (COUNTERS - 1), minlength=COUNTERS)
+    used = np.flatnonzero(counts)
+    yield pa.record_batch({"counter": pa.array(used, pa.int32()), "n": pa.array(counts[used])})
+
+
+def _frequencies(sets: DataFrame) -> np.ndarray:
+    """Counts of shingles by their last bits; the driver gets one row per counter at most."""
+    found = sets.select("shingles").mapInArrow(_count, "counter int, n long").groupBy("counter").agg(F.sum("n").alias("n")).toArrow()
+    counts = np.zeros(COUNTERS, np.uint32)
+    counts[found["counter"].to_numpy()] = np.minimum(found["n"].to_numpy(), 0xFFFFFFFF)
+    return counts
+
+
+def _rarest(counts: np.ndarray, percent: int):
+    """The shingles of each set, rarest first, of which any similar set has at least one."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for k in range(batch.num_rows):
+                shingles = batch["shingles"][k].values.to_numpy()
+                n = len(shingles)
+                rare = shingles[np.lexsort((shingles, counts[shingles & (COUNTERS - 1)]))][: n - -(-n * percent // 100) + 1]
+                yield pa.record_batch({
+                    "class": pa.array(np.full(len(rare), batch["class"][k].as_py())),
+                    "root": pa.array(np.full(len(rare), batch["root"][k].as_py())),
+                    "n": pa.array(np.full(len(rare), n)), "place": pa.array(np.arange(len(rare))), "shingle": pa.array(rare),
+                })
+    return run
+
+
+def _pairs_by_rarest(rarest: DataFrame, percent: int) -> DataFrame:
+    """Pairs of classes of different groups whose first common shingle leaves room for a link.
+
+    Sets of x and y shingles are linked if they share at least ``percent * (x + y) / (100 + percent)``.
+    Of the smaller set, the first common shingle therefore comes in its first ninth (for 80 %).
+    """
+    small, large = (rarest.select("shingle", *(F.col(c).alias(c + side) for c in ("class", "root", "n", "place"))) for side in "12")
+    small = small.where((F.col("n1") - F.col("place1")) * (100 + percent) >= 2 * percent * F.col("n1"))
+    left = F.least(F.col("n1") - F.col("place1"), F.col("n2") - F.col("place2"))
+    return small.join(large, "shingle").where(
+        (F.struct("n1", "class1") < F.struct("n2", "class2")) & (F.col("root1") != F.col("root2"))
+        & (F.col("n1") * 100 >= F.col("n2") * percent) & (left * (100 + percent) >= (F.col("n1") + F.col("n2")) * percent)
+    ).select(F.col("class1").alias("a"), F.col("class2").alias("b")).distinct()
+
+
 def near_duplicates(
     df: DataFrame, id_col: str = "doc_id", text_col: str = "text", *,
     width: int = 5, percent: int = 80, miss: float = 1e-6,
@@ -149,17 +201,17 @@ def near_duplicates(
             T.StructField("signature", T.BinaryType()), T.StructField("bands", T.ArrayType(T.LongType())),
         ])), "minhash")
 
-    banded = described.select(F.posexplode("bands").alias("place", "band"), F.col("id"), F.col("class"))
+    banded = described.select(F.explode("bands").alias("band"), "id", "class")
     buckets = (
         banded.groupBy("band")
         .agg(F.min(F.struct("id", "class"))["class"].alias("pivot"), F.min("class").alias("low"), F.max("class").alias("high"))
         .where("low <> high").select("band", "pivot")
     )
-    members = store_table(banded.join(buckets, "band").select("place", "band", "pivot", "class").distinct(), "members")
+    members = store_table(banded.join(buckets, "band").select("band", "pivot", "class").distinct(), "members")
     classes = members.select("class").distinct()
     signatures = store_table(
         described.join(classes, "class").groupBy("class")
-        .agg(F.first("signature").alias("signature"), F.first("bands").alias("bands"), F.min("id").alias("id")), "signatures")
+        .agg(F.first("signature").alias("signature"), F.min("id").alias("id")), "signatures")
 
     bits = arrays.bitmap(signatures.select(arrays.bitmap_slot("id").alias("slot")), "slot")
     sets = store_table(
@@ -167,7 +219,9 @@ def near_duplicates(
         .mapInArrow(_wanted_sets(width, bits), "class long, shingles array<long>")
         .join(classes, "class", "left_semi").groupBy("class").agg(F.first("shingles").alias("shingles")), "sets")
 
-    def compared(pairs: DataFrame, least: dict[int, int]) -> DataFrame:
+    least = least_agreements(percent / 100, miss)
+
+    def compared(pairs: DataFrame) -> DataFrame:
         x = signatures.select(F.col("class").alias("a"), F.col("signature").alias("x"))
         y = signatures.select(F.col("class").alias("b"), F.col("signature").alias("y"))
         return pairs.join(x, "a").join(y, "b").select("a", "b", "x", "y").mapInArrow(
@@ -182,32 +236,19 @@ def near_duplicates(
             .select("a", "b", shared.alias("shared"), (F.size("x") + F.size("y")).alias("both"))
             .where(F.col("shared") * 100 >= (F.col("both") - F.col("shared")) * percent).select("a", "b"))
 
-    least = least_agreements(percent / 100, miss)
-    to_pivot = store_table(
-        compared(members.where("class <> pivot").select(F.col("class").alias("a"), F.col("pivot").alias("b")).distinct(),
-                 dict.fromkeys(least, 0)), "pivots")
-    best = (
-        to_pivot.where(F.col("agree") >= least[HASHES]).groupBy("a")
-        .agg(F.max_by("b", F.struct("agree", "b")).alias("b")))
+    to_pivot = members.where("class <> pivot").select(F.col("class").alias("a"), F.col("pivot").alias("b")).distinct()
+    best = compared(to_pivot).groupBy("a").agg(F.max_by("b", F.struct("agree", "b")).alias("b"))
     links = store_table(confirmed(best), "links")
     groups = connected_components(links)
 
     placed = (
-        members.join(to_pivot.select(F.col("a").alias("class"), F.col("b").alias("pivot"), "agree"), ["class", "pivot"], "left")
-        .join(groups.withColumnRenamed("node", "class"), "class", "left")
-        .select("place", "band", "class", F.coalesce("agree", F.lit(HASHES)).alias("agree"), F.coalesce("root", "class").alias("root")))
-    open_bands = placed.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high").select("band")
-    before = {f"before{k}": F.get("bands", F.col("place") - k) for k in range(1, 5)}
-    placed = store_table(
-        placed.join(open_bands, "band").join(signatures.select("class", "bands"), "class").withColumns(before).drop("bands", "place"), "placed")
-    one, other = (placed.select("band", *(F.col(c).alias(c + n) for c in ("class", "agree", "root", *before))) for n in "12")
-    # Classes that also share one of the four bands before this one were paired earlier.
-    again = F.coalesce(F.greatest(*(F.col(f"{c}1") == F.col(f"{c}2") for c in before)), F.lit(False))
-    rest = one.join(other, "band").where(
-        (F.col("root1") < F.col("root2")) & (F.abs(F.col("agree1") - F.col("agree2")) <= HASHES - least[HASHES])
-        & ~again
-    ).select(F.col("class1").alias("a"), F.col("class2").alias("b")).distinct()
-    more = store_table(confirmed(compared(rest, least).select("a", "b")), "links")
+        members.select("band", "class").join(groups.withColumnRenamed("node", "class"), "class", "left")
+        .select("band", "class", F.coalesce("root", "class").alias("root")))
+    divided = placed.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high").select("band")
+    undecided = store_table(sets.join(placed.join(divided, "band").select("class", "root").distinct(), "class"), "undecided")
+    rarest = undecided.mapInArrow(
+        _rarest(_frequencies(undecided), percent), "class long, root long, n long, place long, shingle long")
+    more = store_table(confirmed(compared(_pairs_by_rarest(store_table(rarest, "rarest"), percent)).select("a", "b")), "links")
     groups = connected_components(links.union(more))
 
     grouped = (
