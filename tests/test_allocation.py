@@ -41,6 +41,7 @@ def test_five_zone_budgets(spark):
                                       "scenario_id bigint, budget double")
     plans = alloc.sweep(order, scenarios)
     summary = {r.scenario_id: r for r in alloc.summary(plans, scenarios).collect()}
+    assert {r.scenario_id: r for r in alloc.scenario_summary(order, scenarios).collect()} == summary
     areas = {}
     for r in plans.collect():
         if r.area_restored > 0:
@@ -95,6 +96,7 @@ def test_plan_properties(spark, zones, budgets):
     budgets = sorted(set(budgets))
     scenarios = spark.createDataFrame([(i, float(b)) for i, b in enumerate(budgets)], "scenario_id bigint, budget double")
     plans = alloc.sweep(order, scenarios).join(order.select("reef_id", "unit_cost", "capacity", "weight"), "reef_id")
+    assert sorted(alloc.scenario_summary(order, scenarios).collect()) == sorted(alloc.summary(plans, scenarios).collect())
     by = {}
     for r in plans.collect():
         by.setdefault(r.scenario_id, []).append(r)

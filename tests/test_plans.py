@@ -1,5 +1,7 @@
 """Physical plan checks: native expressions in the hot path, pruned scans, no single-task window over zones."""
 
+import pytest
+
 from tidewater.plans import runs
 
 
@@ -26,3 +28,14 @@ def test_funding_order_has_no_single_partition_window_over_zones(spark, sf0001):
     # The only global window is over the per-partition offsets table (one row per partition).
     assert plan.count("SinglePartition") <= 1
     assert "MapInPandas" in plan or "PythonMapInArrow" in plan or "MapInArrow" in plan
+
+
+@pytest.mark.parametrize("job", [runs.plan_summary, runs.scenario_marginal_value])
+def test_scenarios_are_not_paired_with_zones(spark, sf0001, job):
+    plan = _plan(job(spark, sf0001))
+    assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+def test_programs_are_assembled_once(spark, sf0001):
+    plan = _plan(runs.solve_lps_auto(spark, sf0001))
+    assert plan.count("FileScan parquet") == 4 and plan.count("Exchange") == 1

@@ -24,9 +24,6 @@ _AREA = "decimal(20,2)"
 # The largest amount that the wide money type holds. Full costs are 64-bit integers, so
 # their totals stay below it, and a larger budget funds every zone all the same.
 MOST_MONEY = 9.0e21
-# Scenario tables up to this many rows are broadcast into the sweep; larger ones are joined
-# without a hint and Spark plans the product itself.
-SCENARIO_BROADCAST_LIMIT = 100_000
 
 PLAN_COLUMNS = ["reef_id", "name", "area_restored", "cost_used", "risk_score", "impact", "budget_pct", "spend_exact"]
 
@@ -141,16 +138,48 @@ def usable_scenarios(scenarios: DataFrame) -> DataFrame:
 def sweep(order: DataFrame, scenarios: DataFrame) -> DataFrame:
     """The plan for every scenario with a usable budget, one row per (scenario, zone).
 
-    The output is the product of zones and scenarios by definition. The scenario side is
-    broadcast only after its row count is checked; beyond the limit Spark plans the join.
+    The output is the product of zones and scenarios by definition; Spark broadcasts the
+    scenarios when their size allows.
     """
-    budgets = usable_scenarios(scenarios)
-    n = budgets.count()
-    side = F.broadcast(budgets) if n <= SCENARIO_BROADCAST_LIMIT else budgets
-    pairs = order.join(side, how="cross")
+    pairs = order.crossJoin(usable_scenarios(scenarios))
     return plan_rows(pairs, F.col("budget")).select("scenario_id", *PLAN_COLUMNS)
 
 
+def _next_zones(order: DataFrame, scenarios: DataFrame) -> DataFrame:
+    """For each distinct usable budget, the first zone that it doesn't fund in full, as a plan row.
+
+    ``done_cost``, ``done_impact`` (in 1/10000) and ``done_zones`` are totals over the zones
+    before it, which are funded in full. Budgets are sorted in among the amounts at which
+    zones are fully funded, so running totals answer them all without pairing them with zones.
+    """
+    restores = F.col("unit_cost") > 0
+    zones = order.select(
+        F.col("end_budget").alias("budget"), F.lit(False).alias("asked"), F.col("rank").alias("zone"),
+        F.when(restores, F.col("unit_cost") * F.col("capacity")).alias("cost"),
+        F.when(restores, (F.col("capacity") * units(F.col("risk_score")) * 10_000).cast("bigint")).alias("impact"),
+        (restores & (F.col("capacity") > 0)).cast("int").alias("funded"))
+    budgets = usable_scenarios(scenarios).select("budget", F.lit(True).alias("asked")).distinct()
+    placed = ordered_prefix(
+        zones.unionByName(budgets, allowMissingColumns=True), [F.col("budget").asc(), F.col("asked").asc(), F.col("zone").asc()],
+        {"done_cost": F.col("cost"), "done_impact": F.col("impact"), "done_zones": F.col("funded"),
+         "zones_before": F.when(F.col("asked"), 0).otherwise(1)}, rank_col="place")
+    asked = placed.where("asked").select("budget", "done_cost", "done_impact", "done_zones", (F.col("zones_before") + 1).alias("rank"))
+    return plan_rows(asked.join(order, "rank", "left"), F.col("budget"))
+
+
+def scenario_summary(order: DataFrame, scenarios: DataFrame) -> DataFrame:
+    """What ``summary`` gives for the plans of all scenarios, without making the plans."""
+    def or_zero(name: str, kind: str) -> Column:
+        return F.coalesce(F.col(name), F.lit(0)).cast(kind)
+
+    totals = _next_zones(order, scenarios).select(
+        "budget",
+        (F.col("done_cost") + or_zero("cost_used", "decimal(30,2)")).alias("_cost"),
+        (F.col("done_impact") * F.lit("0.0001").cast("decimal(4,4)") + or_zero("impact", "decimal(30,4)")).alias("_impact"),
+        (F.col("done_zones") + (or_zero("area_restored", "double") > 0).cast("int")).alias("_funded"))
+    return _summary_rows(scenarios.select("scenario_id", "budget").join(totals, "budget", "left"))
+
+
 def summary(plans: DataFrame, scenarios: DataFrame) -> DataFrame:
     """One row per scenario, always: spend, share of budget used, impact, funded count, status."""
     totals = plans.groupBy("scenario_id").agg(
@@ -158,8 +187,11 @@ def summary(plans: DataFrame, scenarios: DataFrame) -> DataFrame:
         F.sum(F.col("impact").cast("decimal(38,4)")).alias("_impact"),
         F.count_if(F.col("area_restored") > 0).alias("_funded"),
     )
+    return _summary_rows(scenarios.select("scenario_id", "budget").join(totals, "scenario_id", "left"))
+
+
+def _summary_rows(rows: DataFrame) -> DataFrame:
     b = F.col("budget")
-    rows = scenarios.select("scenario_id", "budget").join(totals, "scenario_id", "left")
     valid = b.isNotNull() & (b >= 0)
     total_cost = F.round(F.coalesce(F.col("_cost"), F.lit(0)), 2)
     return rows.select(
@@ -199,9 +231,13 @@ def unfunded(plans: DataFrame) -> DataFrame:
 
 
 def rank_by_impact(plans: DataFrame, group: tuple[str, ...] = ("scenario_id",)) -> DataFrame:
-    """Rank zones by impact descending (ties by id) within each scenario."""
+    """Rank zones by impact descending (ties by id) within each scenario.
+
+    Plans are column arithmetic on a stored funding order, so they are computed again
+    for range sampling instead of being stored twice.
+    """
     order = [F.col("impact").desc_nulls_last(), F.col("reef_id").asc()]
-    return ordered_prefix(plans, order, group=group)
+    return ordered_prefix(plans, order, group=group, store_input=False)
 
 
 # DuckDB statements over views of the stored tables; money and areas in exact integers.
@@ -315,21 +351,14 @@ def marginal_value(order: DataFrame, scenarios: DataFrame) -> DataFrame:
 
     The marginal zone is the lowest-ranked zone the budget does not fund in full (the
     partly funded one, if any). Its weight per dollar is the budget's shadow price in the
-    allocation problem; 0 when every zone is fully funded. Grouped per scenario with
-    partial aggregation, so no task holds a scenario's rows.
+    allocation problem; 0 when every zone is fully funded.
     """
-    budgets = usable_scenarios(scenarios)
-    n = budgets.count()
-    side = F.broadcast(budgets) if n <= SCENARIO_BROADCAST_LIMIT else budgets
-    rows = plan_rows(order.join(side, how="cross"), F.col("budget"))
-    open_rows = rows.filter(F.col("spend_exact") < F.col("full_cost"))
-    pick = F.min(F.struct("rank", "reef_id", "weight", "unit_cost", "spend_exact", "full_cost"))
-    marginal = open_rows.groupBy("scenario_id").agg(pick.alias("m"))
-    out = budgets.join(marginal, "scenario_id", "left")
-    return out.select(
-        "scenario_id", "budget",
-        F.col("m.reef_id").alias("marginal_reef_id"),
-        F.col("m.rank").alias("marginal_rank"),
-        F.coalesce(F.col("m.weight") / F.col("m.unit_cost"), F.lit(0.0)).alias("weight_per_usd"),
-        F.coalesce(F.col("m.full_cost") - F.col("m.spend_exact"), F.lit(0.0)).alias("usd_to_fund_in_full"),
-    )
+    marginal = _next_zones(order, scenarios).select(
+        "budget",
+        F.col("reef_id").alias("marginal_reef_id"),
+        F.col("rank").alias("marginal_rank"),
+        F.coalesce(F.col("weight") / F.col("unit_cost"), F.lit(0.0)).alias("weight_per_usd"),
+        F.coalesce(F.col("full_cost") - F.col("spend_exact"), F.lit(0.0)).alias("usd_to_fund_in_full"),
+    ).withColumn("marginal_rank", F.when(F.col("marginal_reef_id").isNotNull(), F.col("marginal_rank")))
+    return usable_scenarios(scenarios).join(marginal, "budget", "left").select(
+        "scenario_id", "budget", "marginal_reef_id", "marginal_rank", "weight_per_usd", "usd_to_fund_in_full")

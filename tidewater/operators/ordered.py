@@ -24,14 +24,10 @@ _PART = "_part"
 
 def _local_prefix(sum_cols: list[str]):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        # One task sees one range partition, already sorted; positions continue across batches.
-        seen = 0
+        # One task sees one range partition, already sorted; totals continue across batches.
         carried = {c: 0 for c in sum_cols}
         for pdf in batches:
-            n = len(pdf)
             pdf = pdf.copy()
-            pdf["_local_rank"] = pd.RangeIndex(seen + 1, seen + n + 1).to_numpy(dtype="int64")
-            seen += n
             for c in sum_cols:
                 vals = pdf[c].fillna(0).astype("int64")
                 pdf[f"_local_{c}"] = (vals.cumsum() - vals + carried[c]).astype("int64")
@@ -42,12 +38,15 @@ def _local_prefix(sum_cols: list[str]):
 
 def ordered_prefix(df: DataFrame, order: list[Column], sums: dict[str, Column] | None = None,
                    group: tuple[str, ...] = (), rank_col: str = "rank",
-                   partitions: int | None = None) -> DataFrame:
+                   partitions: int | None = None, store_input: bool = True) -> DataFrame:
     """Add ``rank_col`` (1..n in ``order``) and, for each ``sums`` entry, the exclusive
     running total of that integer expression over the rows before it.
 
     With ``group`` set, ranks and totals restart in every group (the order is then taken
     within the group). Sum expressions must be integral (bigint) so totals are exact.
+
+    Range partitioning samples its input in a job of its own before shuffling it, so the
+    input is stored first. Pass ``store_input=False`` if it is cheap to compute twice.
     """
     spark = df.sparkSession
     sums = sums or {}
@@ -55,21 +54,21 @@ def ordered_prefix(df: DataFrame, order: list[Column], sums: dict[str, Column] |
     full_order = [F.col(g).asc_nulls_first() for g in group] + list(order)
     sum_names = [f"_v_{k}" for k in sums]
     staged = df.withColumns({f"_v_{k}": v.cast("bigint") for k, v in sums.items()})
-    # Range partitioning samples its input in a job of its own before shuffling it; stored
-    # input keeps the upstream plan (decoding, aggregation) from running twice.
-    staged = cut_lineage(staged)
+    if store_input:
+        staged = cut_lineage(staged)
+    # The lower 33 bits of the generated id count the rows of a partition from 0.
+    position = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1)) + 1
     ranged = (staged.repartitionByRange(parts, *full_order)
               .sortWithinPartitions(*full_order)
-              .withColumn(_PART, F.spark_partition_id()))
+              .withColumns({_PART: F.spark_partition_id(), "_local_rank": position}))
     ranged = cut_lineage(ranged)
 
-    local_schema = T.StructType(
-        list(ranged.schema.fields)
-        + [T.StructField("_local_rank", T.LongType())]
-        + [T.StructField(f"_local_{c}", T.LongType()) for c in sum_names]
-    )
-    # mapInPandas keeps the range partitions as they are: no shuffle, rows pass through.
-    local = ranged.mapInPandas(_local_prefix(sum_names), local_schema)
+    local = ranged
+    if sum_names:
+        # mapInPandas keeps the range partitions as they are: no shuffle, rows pass through.
+        local_schema = T.StructType(
+            list(ranged.schema.fields) + [T.StructField(f"_local_{c}", T.LongType()) for c in sum_names])
+        local = ranged.mapInPandas(_local_prefix(sum_names), local_schema)
 
     totals = ranged.groupBy(_PART).agg(
         F.count(F.lit(1)).alias("_n"), *[F.coalesce(F.sum(c), F.lit(0)).alias(f"_t{c}") for c in sum_names]

@@ -34,13 +34,9 @@ def zone_risk_batch_job(raw_log: DataFrame, zone_risk_path: str, show: bool = Tr
     and a 20-row scored preview are printed, as side outputs.
     """
     scored = msg.score_observations(raw_log, p)
-    if show:
-        scored = scored.persist()  # the preview reads the same scored rows as the table
-    try:
-        return _write_zone_risk(scored, zone_risk_path, show)
-    finally:
-        if show:
-            scored.unpersist()
+    if show:  # the preview reads the same scored rows as the table
+        scored = store_table(scored, "scored")
+    return _write_zone_risk(scored, zone_risk_path, show)
 
 
 def _write_zone_risk(scored: DataFrame, zone_risk_path: str, show: bool) -> DataFrame:
@@ -144,9 +140,12 @@ def ingest_round(responses: DataFrame, zones: DataFrame, p: PlanParams = DEFAULT
 
 
 def publish_round(messages: DataFrame, log_path: str, topic: str = "reef-sst-readings",
-                  format: str = "parquet", options: dict | None = None) -> None:
-    """Append a round's messages to the log, unkeyed; republishing a round adds nothing."""
-    log.publish(log.as_log_rows(messages, topic, "request_day"), log_path, format, options)
+                  format: str = "parquet", options: dict | None = None, sent_path: str | None = None) -> None:
+    """Append a round's messages to the log, unkeyed; republishing a round adds nothing.
+
+    For Kafka that takes ``sent_path``, the table of rounds already sent.
+    """
+    log.publish(log.as_log_rows(messages, topic, "request_day"), log_path, format, options, sent_path)
 
 
 def fetch_round(zones: DataFrame, day: str, transport: grid.Transport | None = None, tasks: int | None = None,
@@ -200,14 +199,12 @@ def validate_job(raw_log: DataFrame, clean_path: str, quarantine_path: str, show
     Returns one row per message (partition, offset, reef_id, valid, reason), read back
     from the two tables.
     """
-    # Both tables come from one validation pass: kept for the two writes, then released.
-    checked = msg.validate(raw_log).persist()
-    try:
-        checked.filter("valid").select("partition", "offset", *msg.FIELDS).write.mode("overwrite").parquet(clean_path)
-        checked.filter(~F.col("valid")).select("partition", "offset", "reef_id", "value", "reason").write.mode(
-            "overwrite").parquet(quarantine_path)
-    finally:
-        checked.unpersist()
+    # Both tables come from one stored validation pass, which keeps raw values of rejects only.
+    checked = store_table(msg.validate(raw_log).select(
+        "partition", "offset", *msg.FIELDS, F.when(~F.col("valid"), F.col("value")).alias("value"), "valid", "reason"), "validated")
+    checked.filter("valid").select("partition", "offset", *msg.FIELDS).write.mode("overwrite").parquet(clean_path)
+    checked.filter(~F.col("valid")).select("partition", "offset", "reef_id", "value", "reason").write.mode(
+        "overwrite").parquet(quarantine_path)
     spark = raw_log.sparkSession
     clean = spark.read.parquet(clean_path).select(
         "partition", "offset", "reef_id", F.lit(True).alias("valid"), F.lit(None).cast("string").alias("reason"))
@@ -220,11 +217,12 @@ def validate_job(raw_log: DataFrame, clean_path: str, quarantine_path: str, show
 
 
 def republish_clean(raw_log: DataFrame, topic_path: str, format: str = "parquet",
-                    options: dict | None = None) -> DataFrame:
+                    options: dict | None = None, sent_path: str | None = None) -> DataFrame:
     """Re-encode valid messages as clean eight-field JSON and publish them to a separate log.
 
     The clean log is partitioned by source partition and each run replaces the partitions
-    it covers, so rerunning over the same snapshot publishes no message twice.
+    it covers, so rerunning over the same snapshot publishes no message twice. For Kafka,
+    ``sent_path`` holds the last offset sent per source partition, and later ones are sent.
     """
     valid = msg.validate(raw_log).filter("valid")
     out = valid.select(
@@ -232,7 +230,13 @@ def republish_clean(raw_log: DataFrame, topic_path: str, format: str = "parquet"
     )
     out = out.withColumn("value", msg.encode(out))
     if format == "kafka":
-        out.select(F.col("value")).write.format("kafka").options(**(options or {})).save()
+        def send(rows: DataFrame) -> None:
+            log.to_kafka(rows.select("value"), options)
+
+        if sent_path:
+            log.send_new(out, sent_path, F.col("source_partition"), F.col("source_offset"), send)
+        else:
+            send(out)
     else:
         (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("source_partition").format(format).save(topic_path))

@@ -23,7 +23,7 @@ from tidewater.operators.lp import solve as lp_solve
 from tidewater.operators.lp import standard as lp_standard
 from tidewater.operators.lp import tables as lp_tables
 from tidewater.plans import jobs
-from tidewater.session import cut_lineage, scratch_path, store_table
+from tidewater.session import scratch_path, store_table
 from tidewater.sources import grid
 from tidewater.sources import log as log_source
 from tidewater.streaming import incremental
@@ -167,7 +167,7 @@ def budget_sweep(spark: SparkSession, data_dir: str, out_path: str | None = None
 
 
 def plan_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return alloc.summary(sweep_rows(spark, data_dir), scenarios(spark, data_dir))
+    return alloc.scenario_summary(order_rows(spark, data_dir), scenarios(spark, data_dir))
 
 
 def spend_share(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from tidewater.config import DEFAULTS, PlanParams
 from tidewater.operators import messages as msg
 from tidewater.operators import zones as zn
+from tidewater.session import path_exists
 from tidewater.sources import sinks
 
 _TOTALS = ["sst_sum", "sst_large", "sst_n", "bleach_sum", "bleach_large", "bleach_n", "score_sum", "score_large", "n_messages"]
@@ -25,8 +26,7 @@ _TOTALS = ["sst_sum", "sst_large", "sst_n", "bleach_sum", "bleach_large", "bleac
 
 def last_commit(spark: SparkSession, state: str) -> int:
     """The last committed run number, 0 when nothing has been committed."""
-    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{state}/commits")
-    if not path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path):
+    if not path_exists(spark, f"{state}/commits"):
         return 0
     rows = spark.read.schema("run bigint").parquet(f"{state}/commits").agg(F.max("run")).collect()
     return int(rows[0][0] or 0)
