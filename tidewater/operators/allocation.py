@@ -162,7 +162,7 @@ def _next_zones(order: DataFrame, scenarios: DataFrame) -> DataFrame:
     placed = ordered_prefix(
         zones.unionByName(budgets, allowMissingColumns=True), [F.col("budget").asc(), F.col("asked").asc(), F.col("zone").asc()],
         {"done_cost": F.col("cost"), "done_impact": F.col("impact"), "done_zones": F.col("funded"),
-         "zones_before": F.when(F.col("asked"), 0).otherwise(1)}, rank_col="place")
+         "zones_before": F.when(F.col("asked"), 0).otherwise(1)}, rank_col="place", store_input=False)
     asked = placed.where("asked").select("budget", "done_cost", "done_impact", "done_zones", (F.col("zones_before") + 1).alias("rank"))
     return plan_rows(asked.join(order, "rank", "left"), F.col("budget"))
 
