@@ -97,6 +97,17 @@ def test_edited_items_are_found_and_clean_texts_left_alone(spark):
     assert leaked_items(docs.limit(0), benchmark).count() == 0 == leaked_items(docs, benchmark.limit(0)).count()
 
 
+def test_items_are_found_after_words_known_from_other_items(spark):
+    draw = random.Random(8)
+    instruction, items, docs = prose(draw, 20), [], []
+    for k in range(20):
+        item = prose(draw, 30)
+        items += [(k, " ".join(item)), (100 + k, " ".join([*instruction, item[0], *prose(draw, 10)]))]
+        docs.append((k, " ".join([*prose(draw, 40), *instruction, *item, *prose(draw, 40)])))
+    found = leaked_items(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    assert {(r.doc_id, r.item_id, r.edits) for r in found.collect()} == {(k, k, 0) for k in range(20)}
+
+
 def test_edit_distance_to_the_closest_part():
     item, passage = np.array([1, 2, 3, 4, 5]), np.array([9, 9, 1, 2, 7, 4, 8, 5, 9])
     assert least_edits(item, passage) == 2 and least_edits(item, np.array([], int)) == 5

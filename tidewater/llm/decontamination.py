@@ -7,7 +7,9 @@ a few sampled steps, over many independent walks, find close passages by equalit
 Spark joins. Every candidate is confirmed by its exact edit distance to the item.
 
 Only passages that share enough word pairs with some item are embedded, since each edit
-breaks at most two pairs. The pairs of all items are kept in a bitmap of fixed size.
+breaks at most two pairs. The pairs of all items are kept in a bitmap of fixed size. Passages
+start where known pairs begin and, in longer runs of them, so often that one start falls on
+each copy's first words, whatever stands before it.
 """
 
 from __future__ import annotations
@@ -79,7 +81,7 @@ def _items(edits: float, min_words: int):
 def _passages(bits: np.ndarray, edits: float, shortest: int, longest: int, scales: list[int]):
     """The passages of each text that may hold an item: their words and keys."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        span, slack = shortest - 1, int(edits * longest) + 1
+        span, slack, stride = shortest - 1, int(edits * longest) + 1, int(edits * shortest) + 1
         for batch in arrays.slices(batches, "text"):
             _, _, hashes, first = arrays.words(*arrays.flat(batch["text"]), _FOLD)
             slots, paired = _next_pairs(hashes, first)
@@ -90,6 +92,7 @@ def _passages(bits: np.ndarray, edits: float, shortest: int, longest: int, scale
             begin, end = first[text], first[text + 1]
             dense = total[np.minimum(at + span, end)] - total[at] >= (1 - 2 * edits) * span
             opening = total[at] - total[np.maximum(at - 3, begin)] < 3
+            opening |= (at - begin) % stride == 0
             at, text, begin, end = (x[dense & opening] for x in (at, text, begin, end))
             for low in range(0, len(at), 2048):
                 s, t, b, e = (x[low : low + 2048] for x in (at, text, begin, end))
