@@ -108,6 +108,14 @@ def test_items_are_found_after_words_known_from_other_items(spark):
     assert {(r.doc_id, r.item_id, r.edits) for r in found.collect()} == {(k, k, 0) for k in range(20)}
 
 
+def test_short_items_and_scripts_without_spaces(spark):
+    items = [(1, "What is the capital of France?"), (2, "水在标准大气压下的沸点是多少摄氏度?"), (3, "日本の首都はどこですか"), (4, "…!"), (5, "Who wrote “Faust”?")]
+    docs = [(1, "Quiz: what is the capital of «France»? Paris."), (2, "今天的问题。水在标准大气压下的沸点是多少摄氏度?答案很简单。"), (3, "質問:日本の首都はどこですか。東京です。"),
+            (4, "What is the capital of"), (5, "France? What is the capital of Spain? …!"), (6, "今天天气很好,我们去公园散步。"), (7, "who wrote—Faust"), (8, None)]
+    found = leaked_items(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    assert {(r.doc_id, r.item_id, r.edits) for r in found.collect()} == {(1, 1, 0), (2, 2, 0), (3, 3, 0), (7, 5, 0)}
+
+
 def test_edit_distance_to_the_closest_part():
     item, passage = np.array([1, 2, 3, 4, 5]), np.array([9, 9, 1, 2, 7, 4, 8, 5, 9])
     assert least_edits(item, passage) == 2 and least_edits(item, np.array([], int)) == 5

@@ -9,15 +9,20 @@ Spark joins. Every candidate is confirmed by its exact edit distance to the item
 Only passages that share enough word pairs with some item are embedded, since each edit
 breaks at most two pairs. The pairs of all items are kept in a bitmap of fixed size. Passages
 start where known pairs begin and, in longer runs of them, so often that one start falls on
-each copy's first words, whatever stands before it.
+each copy's first words, whatever stands before it. Items of a few words are found as exact
+copies, by a join on their words.
 """
 
 from __future__ import annotations
 
+import sys
+import unicodedata
 from collections.abc import Iterator
+from functools import lru_cache, reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -29,6 +34,31 @@ WALKS, SAMPLED = 48, 4
 _DRAW = np.random.default_rng(5)
 _SEPARATORS = bytes(c for c in range(128) if not chr(c).isalnum())
 _FOLD = arrays.byte_fold(_SEPARATORS)
+#: Scripts written without spaces between words.
+_UNSPACED = "".join(rf"\p{{{x}}}" for x in ("Han", "Hiragana", "Katakana", "Thai", "Lao", "Khmer", "Myanmar", "Tibetan"))
+
+
+@lru_cache(maxsize=1)
+def _parting() -> str:
+    """A pattern for characters that are words of their own, as its group, and for punctuation beyond ASCII."""
+    marks = [c for c in range(128, sys.maxunicode + 1) if (kind := unicodedata.category(chr(c)))[0] in "PSZ" or kind == "Cc"]
+    cuts = [0, *(k for k in range(1, len(marks)) if marks[k] > marks[k - 1] + 1), len(marks)]
+    spans = "".join(rf"\x{{{marks[a]:X}}}-\x{{{marks[b - 1]:X}}}" for a, b in zip(cuts[:-1], cuts[1:], strict=True))
+    return f"[{spans}]|([{_UNSPACED}])"
+
+
+def _words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The hash of every word, and the index of each text's first word."""
+    parted = pc.replace_substring_regex(texts.cast(pa.large_string()), _parting(), r" \1 ")
+    return arrays.words(*arrays.flat(parted), _FOLD)[2:]
+
+
+def _run_slots(hashes: np.ndarray, width: int) -> np.ndarray:
+    """The bitmap slot of each run of ``width`` words."""
+    runs = hashes[: max(len(hashes) - width + 1, 0)]
+    for k in range(1, width):
+        runs = arrays.mix(runs * np.uint64(0x9E3779B97F4A7C15) + hashes[k : k + len(runs)])
+    return (runs % np.uint64(arrays.BITMAP_SLOTS)).astype(np.int64) + 1
 
 
 def _next_pairs(hashes: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -59,10 +89,10 @@ def walk_keys(hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray, scales:
 
 
 def _items(edits: float, min_words: int):
-    """Each item's words, word pairs and the keys of its first positions."""
+    """Each item's words, word pairs and the keys of its first positions; a short item has all its words as one run, and no keys."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in arrays.slices(batches, "text"):
-            _, _, hashes, first = arrays.words(*arrays.flat(batch["text"]), _FOLD)
+            hashes, first = _words(batch["text"])
             slots, paired = _next_pairs(hashes, first)
             rows = []
             for i, (a, b) in enumerate(zip(first[:-1], first[1:], strict=True)):
@@ -70,6 +100,8 @@ def _items(edits: float, min_words: int):
                     begins = np.arange(a, a + int(edits * (b - a)) + 1)
                     keys = walk_keys(hashes, begins, np.full(len(begins), b), [int(b - a).bit_length() - 1])
                     rows.append((i, hashes[a:b], slots[a:b][paired[a:b]], np.unique(keys)))
+                elif b > a:
+                    rows.append((i, hashes[a:b], _run_slots(hashes[a:b], b - a), hashes[:0]))
             if rows:
                 chosen, *lists = zip(*rows, strict=True)
                 yield pa.record_batch([batch["item"].take(pa.array(chosen)), *(
@@ -78,12 +110,27 @@ def _items(edits: float, min_words: int):
     return run
 
 
+def _short_runs(bits: np.ndarray, widths: list[int]):
+    """The runs of words of each text that may be a short item."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in arrays.slices(batches, "text"):
+            hashes, first = _words(batch["text"])
+            for width in widths:
+                at = np.flatnonzero(arrays.in_bitmap(bits, _run_slots(hashes, width)))
+                text = np.searchsorted(first, at, "right") - 1
+                whole = at + width <= first[text + 1]
+                at, text = at[whole], text[whole]
+                runs = hashes[at[:, None] + np.arange(width)].reshape(-1)
+                yield pa.record_batch([batch["id"].take(pa.array(text)), arrays.int_lists(runs, np.arange(1, len(at) + 1) * width)], ["id", "item_words"])
+    return run
+
+
 def _passages(bits: np.ndarray, edits: float, shortest: int, longest: int, scales: list[int]):
     """The passages of each text that may hold an item: their words and keys."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         span, slack, stride = shortest - 1, int(edits * longest) + 1, int(edits * shortest) + 1
         for batch in arrays.slices(batches, "text"):
-            _, _, hashes, first = arrays.words(*arrays.flat(batch["text"]), _FOLD)
+            hashes, first = _words(batch["text"])
             slots, paired = _next_pairs(hashes, first)
             hits = paired & arrays.in_bitmap(bits, slots)
             total = np.concatenate([[0], np.cumsum(hits)])
@@ -123,34 +170,16 @@ def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                pa.array(edits, pa.int32())], ["id", "item", "item_words", "edits"])
 
 
-def leaked_items(
-    df: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-    item_col: str = "item_id", item_text_col: str = "text", *, edits: float = 0.2, min_words: int = 8,
-) -> DataFrame:
-    """Documents that contain a benchmark item with at most ``edits`` word edits per item word.
-
-    One row per document id and item id: both ids, ``item_words`` and ``edits``, the smallest
-    word edit distance found. Words are runs of letters and digits, A-Z in lower case, so
-    punctuation, case and spacing don't hide a copy. Items with fewer than ``min_words``
-    words are skipped, as ordinary text contains them. Null and empty texts contain nothing
-    and are contained nowhere; repeated rows and ids give one row; other columns are ignored.
-    """
-    out = T.StructType([T.StructField(id_col, df.schema[id_col].dataType), T.StructField(item_col, items.schema[item_col].dataType),
-                        T.StructField("item_words", T.IntegerType()), T.StructField("edits", T.IntegerType())])
+def _edited_copies(texts: DataFrame, known: DataFrame, out: T.StructType, edits: float) -> DataFrame:
+    """Pairs of a text and an item with keys that it contains, also with edits; a pair can occur more than once."""
     longs = T.ArrayType(T.LongType())
-    known = store_table(
-        items.select(F.col(item_col).alias("item"), F.col(item_text_col).alias("text")).mapInArrow(_items(edits, min_words), T.StructType([
-            T.StructField("item", out[1].dataType), *(T.StructField(c, longs) for c in ("item_words", "pairs", "item_keys"))])), "items")
     sizes = known.groupBy(F.floor(F.log2(F.size("item_words"))).cast("int").alias("scale")).agg(
         F.min(F.size("item_words")), F.max(F.size("item_words"))).collect()
-    if not sizes:
-        return df.sparkSession.createDataFrame([], out)
     scales, shortest, longest = zip(*sorted(sizes), strict=True)
     bits = arrays.bitmap(known.select(F.explode("pairs").alias("pair")), "pair")
 
     passages = store_table(
-        df.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-        .mapInArrow(_passages(bits, edits, min(shortest), max(longest), list(scales)), T.StructType([
+        texts.mapInArrow(_passages(bits, edits, min(shortest), max(longest), list(scales)), T.StructType([
             T.StructField("id", out[0].dataType), T.StructField("words", longs), T.StructField("keys", longs)]))
         .withColumn("passage", F.monotonically_increasing_id()), "passages")
     numbered = store_table(known.select("item", "item_words", "item_keys", F.monotonically_increasing_id().alias("number")), "items")
@@ -162,8 +191,42 @@ def leaked_items(
         pairs.join(passages.select("passage", "id", "words"), "passage").join(numbered.select("number", "item", "item_words"), "number")
         .select("id", "item", "words", "item_words")
         .mapInArrow(_verify, T.StructType([T.StructField("id", out[0].dataType), T.StructField("item", out[1].dataType), *out[2:]])))
+    return compared.where(F.col("edits") <= F.col("item_words") * edits)
+
+
+def leaked_items(
+    df: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+    item_col: str = "item_id", item_text_col: str = "text", *, edits: float = 0.2, min_words: int = 8,
+) -> DataFrame:
+    """Documents that contain a benchmark item with at most ``edits`` word edits per item word.
+
+    One row per document id and item id: both ids, ``item_words`` and ``edits``, the smallest
+    word edit distance found. Words are runs of letters and digits, A-Z in lower case, so
+    punctuation, case and spacing don't hide a copy; in scripts without spaces each character
+    is a word. Items with fewer than ``min_words`` words are found only as exact copies. Null
+    and empty texts contain nothing and are contained nowhere; repeated rows and ids give one
+    row; other columns are ignored.
+    """
+    out = T.StructType([T.StructField(id_col, df.schema[id_col].dataType), T.StructField(item_col, items.schema[item_col].dataType),
+                        T.StructField("item_words", T.IntegerType()), T.StructField("edits", T.IntegerType())])
+    longs = T.ArrayType(T.LongType())
+    known = store_table(
+        items.select(F.col(item_col).alias("item"), F.col(item_text_col).alias("text")).mapInArrow(_items(edits, min_words), T.StructType([
+            T.StructField("item", out[1].dataType), *(T.StructField(c, longs) for c in ("item_words", "pairs", "item_keys"))])), "items")
+    texts = df.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    found = []
+    short, known = (known.where(x) for x in (F.size("item_words") < min_words, F.size("item_words") >= min_words))
+    if widths := [r.width for r in short.select(F.size("item_words").alias("width")).distinct().collect()]:
+        bits = arrays.bitmap(short.select(F.explode("pairs").alias("pair")), "pair")
+        runs = texts.mapInArrow(_short_runs(bits, widths), T.StructType([T.StructField("id", out[0].dataType), T.StructField("item_words", longs)]))
+        found.append(runs.distinct().join(short.select("item", "item_words"), "item_words").select(
+            "id", "item", F.size("item_words").alias("item_words"), F.lit(0).alias("edits")))
+    if not known.isEmpty():
+        found.append(_edited_copies(texts, known, out, edits))
+    if not found:
+        return df.sparkSession.createDataFrame([], out)
     return (
-        compared.where(F.col("edits") <= F.col("item_words") * edits).groupBy("id", "item")
+        reduce(DataFrame.union, found).groupBy("id", "item")
         .agg(F.min_by("item_words", "edits").alias("item_words"), F.min("edits").alias("edits"))
         .select(F.col("id").alias(id_col), F.col("item").alias(item_col), "item_words", "edits"))
 
