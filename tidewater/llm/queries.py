@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm import byte_bpe, decontamination, language_id, near_duplicates, pii, quality, secret_scan, spans, token_count, warc
+from tidewater.llm import byte_bpe, decontamination, language_id, near_duplicates, pii, quality, secret_scan, sharding, spans, token_count, warc
 from tidewater.session import scratch_path
 
 
@@ -84,3 +84,11 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
     model = language_id.train(docs.where(~held_out))
     return language_id.identify(docs.select("doc_id", held_out.alias("held_out"), "text"), model).drop("text")
+
+
+def document_shards(spark: SparkSession, data_dir: str, shards: int = 24) -> DataFrame:
+    """Documents moved into shards of nearly equal bytes: size and checksum of each as it lies there, and its place."""
+    moved = sharding.shard(_table(spark, data_dir, "documents").select("doc_id", "text"), shards)
+    return moved.select(
+        "doc_id", sharding.size_of(F.col("text")).alias("size"), F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"),
+        F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
