@@ -28,6 +28,8 @@ _SPACE = "\t-\r \x85\xa0  -     　"
 PIECES = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
 #: Pieces that a worker remembers; it starts afresh when there are more.
 REMEMBERED = 400_000
+#: The same for token ids, which take more memory, and only of pieces up to this many characters.
+REMEMBERED_IDS, LONGEST = 100_000, 64
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -42,15 +44,29 @@ def byte_characters() -> list[str]:
     return [chr(b if b in plain else next(others)) for b in range(256)]
 
 
+def read_ranks(path: str) -> dict[bytes, int]:
+    with open(path, "rb") as f:
+        return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, f)}
+
+
+@lru_cache(maxsize=2)
+def token_bytes(path: str) -> list[bytes]:
+    """The bytes of each id of a rank file, without building its tokenizer."""
+    ranks = read_ranks(path)
+    table = [b""] * (max(ranks.values()) + 1)
+    for token, rank in ranks.items():
+        table[rank] = token
+    return table
+
+
 @lru_cache(maxsize=2)
 def load(path: str):
-    """The tokenizer for a rank file, and the bytes of each id."""
+    """The tokenizer for a rank file."""
     from tokenizers import Tokenizer, models, pre_tokenizers
 
     # Each Spark task has its own worker process, so threads inside one would only compete.
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    with open(path, "rb") as f:
-        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, f)}
+    ranks = read_ranks(path)
     characters = byte_characters()
     names = {token: "".join(characters[b] for b in token) for token in ranks}
     merges = []
@@ -60,11 +76,7 @@ def load(path: str):
     model = models.BPE({names[t]: r for t, r in ranks.items()}, [m[3:] for m in sorted(merges)], ignore_merges=True)
     tokenizer = Tokenizer(model)
     tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=True)
-    table = [b""] * (max(ranks.values()) + 1)
-    back = {c: b for b, c in enumerate(characters)}
-    for name, rank in tokenizer.get_vocab().items():
-        table[rank] = bytes(back[c] for c in name)
-    return tokenizer, table
+    return tokenizer
 
 
 _known: dict[str, dict[str, bytes]] = {}
@@ -72,15 +84,19 @@ _known: dict[str, dict[str, bytes]] = {}
 
 def encode_texts(texts: list[str], path: str) -> list[bytes]:
     """The packed token ids of each text."""
-    tokenizer, _ = load(path)
+    tokenizer = load(path)
     pieces = [PIECES.findall(t) for t in texts]
     known = _known.setdefault(path, {})
-    if len(known) > REMEMBERED:
+    if len(known) > REMEMBERED_IDS:
         known.clear()
     new = list({p for found in pieces for p in found if p not in known})
     for piece, coded in zip(new, tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
         known[piece] = array("I", coded.ids).tobytes()
-    return [b"".join(map(known.__getitem__, found)) for found in pieces]
+    joined = [b"".join(map(known.__getitem__, found)) for found in pieces]
+    for piece in new:
+        if len(piece) > LONGEST:
+            del known[piece]
+    return joined
 
 
 def character_starts(data: np.ndarray, offsets: np.ndarray, ids: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -101,7 +117,7 @@ def encode(df: DataFrame, path: str, text_col: str = "text") -> DataFrame:
     they are, with all columns; columns with the names of the results are replaced.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lengths = np.array([len(t) for t in load(path)[1]])
+        lengths = np.array([len(t) for t in token_bytes(path)])
         for batch in arrays.slices(batches, text_col):
             coded = encode_texts([t or "" for t in batch[text_col].to_pylist()], path)
             counts = np.array([len(c) // 4 for c in coded])
@@ -113,6 +129,7 @@ def encode(df: DataFrame, path: str, text_col: str = "text") -> DataFrame:
                 *batch.columns, pa.array(coded, pa.binary()),
                 pa.array([packed[4 * (e - n) : 4 * e] for e, n in zip(ends, counts, strict=True)], pa.binary()),
                 pa.array(within[ends] - within[ends - counts], pa.int64())], [*columns, *added])
+        _known.clear()  # the worker may run other tasks next
 
     added = {"token_ids": T.BinaryType(), "token_starts": T.BinaryType(), "split_tokens": T.LongType()}
     rest = df.drop(*added)
@@ -127,7 +144,7 @@ def decode(df: DataFrame, path: str, ids_col: str = "token_ids") -> DataFrame:
     before anything reads them as text.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = load(path)[1]
+        table = token_bytes(path)
         for batch in arrays.slices(batches, ids_col):
             decoded = [b"".join(map(table.__getitem__, array("I", x or b""))) for x in batch[ids_col].to_pylist()]
             yield pa.record_batch([*batch.columns, pa.array(decoded, pa.binary())], [*columns, "decoded"])
