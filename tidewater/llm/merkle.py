@@ -172,7 +172,8 @@ def manifest(leaves: DataFrame, id_col: str = "doc_id", group_col: str = "lang",
     sizes = named.groupBy("tree").agg(F.count(F.lit(1)).alias("n"))
     # Ids travel as text, since pandas would turn integers beside a null into floats.
     placed = ranked.join(sizes, "tree").select(F.col("id").cast("string").alias("id"), "tree", (F.col("rank") - 1).alias("position"), "n", "digest", "found")
-    groups = _Forest(placed, fanout, levels)
+    # Read again from storage, leaves are dealt by block and not, as for the join, by whole tree.
+    groups = _Forest(store_table(placed, "placed"), fanout, levels)
 
     subroots = store_table(groups.tops.select("tree", F.col("digest")), "subroots")
     by_name = ordered_prefix(subroots.withColumnRenamed("tree", "name"), [F.col("name").asc()], store_input=False)
