@@ -17,10 +17,13 @@ from tidewater.streaming import incremental
 def test_malformed_json_decodes_to_nulls(spark):
     # Deliberately malformed messages, made up for this test.
     good = '{"reef_id":"A","name":"N","sst_celsius":30.0}'
-    bad = [good + good, good + "," + good, good + " x}", good + "}", "{'reef_id':'A'}", f"[{good}]"]
-    fine = [good, good + " \n", '{"reef_id":"A","extra":{"k":[1,{"z":2}]}}', '{"reef_id":"A}","lat":NaN,"extra":{"k":NaN}}']
+    bad = [good + good, good + "," + good, good + " x}", good + "}", "{'reef_id':'A'}", f"[{good}]",
+           good + "]", good + "] xyz", good + "],{", good + '],"x"]', good[:-1] + ',"lat":Infinity}', good[:-1] + ',"extra":-Infinity}',
+           good[:-1] + ',"extra":[INF]}']
+    fine = [good, good + " \n", '{"reef_id":"A","extra":{"k":[1,{"z":2}]}}', '{"reef_id":"A}","lat":NaN,"extra":{"k":NaN}}',
+            '{"reef_id":"A","extra":"Infinity, NaN ]"}']
     rows = msg.decode(log_rows(spark, bad + fine)).orderBy("offset").collect()
-    assert [r.reef_id for r in rows] == [None] * len(bad) + ["A", "A", "A", "A}"]
+    assert [r.reef_id for r in rows] == [None] * len(bad) + ["A", "A", "A", "A}", "A"]
     assert {r.reason for r in msg.validate(log_rows(spark, bad)).collect()} == {"unparseable"}
 
 
@@ -44,6 +47,23 @@ def test_outsized_readings_count_in_means(spark):
     assert {r.avg_sst for r in zn.windowed_risk(msg.with_event_time(scored)).collect()} == {1e13, 5000000000015.0}
 
 
+def test_outsized_risks_are_planned_by_density(spark):
+    # Made-up messages whose bleaching risk is far beyond 1.
+    risks = {"A": 1e13, "B": 1e17, "C": "1e400", "D": 0.5, "E": 4e12}
+    values = [f'{{"reef_id":"{k}","name":"{k}","sst_celsius":27.0,"bleaching_risk":{v}}}' for k, v in risks.items()]
+    zones = spark.createDataFrame([("E", "E", 0.0, 0.0, 1000, 10), ("D", "D", 0.0, 0.0, None, None)], "reef_id string, name string, lat double, lon double, unit_cost long, capacity long")
+    scenarios = spark.createDataFrame([(1, 1.6e6), (2, 2.5e6), (3, 0.0), (4, 1e9)], "scenario_id long, budget double")
+    order = alloc.funding_order(alloc.allocation_inputs(msg.score_observations(log_rows(spark, values)), zones))
+    assert [r.reef_id for r in order.orderBy("rank").collect()] == ["C", "B", "E", "A", "D"]
+    finite = alloc.funding_order(alloc.allocation_inputs(msg.score_observations(log_rows(spark, [v for v in values if "1e400" not in v])), zones))
+    rows = alloc.sweep(finite, scenarios).collect()
+    totals = {s: sum(r.impact for r in rows if r.scenario_id == s) for s in (1, 2, 3, 4)}
+    assert totals[4] == 100 * 6e16 + 100 * 6e12 + 10 * 2.4e12 + 30
+    for planned in (alloc.scenario_summary(finite, scenarios), alloc.summary(alloc.sweep(finite, scenarios), scenarios)):
+        assert {r.scenario_id: r.total_impact for r in planned.collect()} == totals
+    assert alloc.scenario_summary(order, scenarios).where("scenario_id = 4").first().total_impact == float("inf")
+
+
 def test_program_with_more_than_a_thousand_pivots():
     n = 1001
     res = simplex.solve_auto(np.repeat([-1.0, 0.0], n), np.hstack([np.eye(n), np.eye(n)]), np.ones(n))

@@ -13,14 +13,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.config import DEFAULTS, PlanParams
-from tidewater.functions.numeric import mean_of, units
+from tidewater.functions.numeric import mean_of, outsized, units
 from tidewater.functions.scoring import objective_weight
 from tidewater.operators.ordered import ordered_prefix
 
 _MONEY = "decimal(30,8)"
 _NARROW_MONEY = "decimal(24,8)"
 _COST = "decimal(12,0)"
+_WHOLE = "decimal(19,0)"
 _AREA = "decimal(20,2)"
+DENSITY = "decimal(38,26)"
 # The largest amount that the wide money type holds. Full costs are 64-bit integers, so
 # their totals stay below it, and a larger budget funds every zone all the same.
 MOST_MONEY = 9.0e21
@@ -81,15 +83,34 @@ def zones_without_readings(scored: DataFrame, zones: DataFrame) -> DataFrame:
     return zones.join(seen, "reef_id", "left_anti").select("reef_id", "name", "unit_cost", "capacity")
 
 
-def density(weight: Column, unit_cost: Column) -> Column:
-    """Objective weight per unit of money as an exact decimal, for ordering."""
-    return F.try_divide(units(weight), unit_cost.cast("decimal(20,0)"))
+def density(weight: Column, unit_cost: Column) -> list[Column]:
+    """Keys that sort zones by weight per unit of money, highest first, zones without cost before all.
+
+    Densities are compared as exact decimals; those of outsized weights come from doubles.
+    """
+    money = unit_cost.cast("decimal(20,0)")
+    exactly = F.try_divide(units(weight), money)
+    about = F.when(outsized(weight).isNotNull(), F.try_divide(weight, unit_cost.cast("double")))
+    fits = about.try_cast(DENSITY)
+    return [F.when(fits.isNull(), about).desc_nulls_last(), F.when(unit_cost != 0, F.coalesce(exactly.cast(DENSITY), fits)).desc_nulls_first()]
+
+
+def zone_impact(area: Column, risk: Column) -> Column:
+    """Restored area times risk, rounded to 4 places from exact decimals; outsized risks give a double."""
+    exactly = F.round(area * risk.try_cast("decimal(20,4)"), 4).cast("double")
+    return F.when(area == 0, F.lit(0.0)).otherwise(F.coalesce(exactly, area.cast("double") * risk))
+
+
+def _impact_parts(impact: Column) -> tuple[Column, Column]:
+    """An impact as an exact decimal, or as a double where it is too large for one, to be summed apart."""
+    exactly = impact.try_cast("decimal(28,4)")
+    return exactly, F.when(exactly.isNull(), impact)
 
 
 def funding_order(inputs: DataFrame) -> DataFrame:
     """Zones in funding order with the budget at which each starts and finishes being funded."""
-    order = [density(F.col("weight"), F.col("unit_cost")).desc_nulls_first(), F.col("reef_id").asc()]
-    staged = inputs.withColumn("full_units", F.col("unit_cost") * F.col("capacity"))
+    order = [*density(F.col("weight"), F.col("unit_cost")), F.col("reef_id").asc()]
+    staged = inputs.withColumn("full_units", F.col("unit_cost").cast(_WHOLE) * F.col("capacity").cast(_WHOLE))
     ranked = ordered_prefix(staged, order, {"start_units": F.col("full_units")})
     return ranked.select(
         F.col("rank").cast("bigint"), "reef_id", "name", "risk_score", "weight", "unit_cost", "capacity",
@@ -114,13 +135,13 @@ def plan_rows(order: DataFrame, budget: Column) -> DataFrame:
     narrow = F.bround(F.try_divide(spend.try_cast(_NARROW_MONEY), cost), 2).cast(_AREA)
     area = F.coalesce(narrow, F.bround(F.try_divide(spend, cost), 2).cast(_AREA))
     cost_used = (area * cost).cast("double")
-    impact = F.round(area * F.col("risk_score").cast("decimal(20,4)"), 4)
+    impact = zone_impact(area, F.col("risk_score"))
     pct = F.when(budget == 0, F.lit(0.0)).otherwise(F.round(F.try_divide(cost_used * 100, budget), 1))
     return order.select(
         "*",
         area.cast("double").alias("area_restored"),
         cost_used.alias("cost_used"),
-        impact.cast("double").alias("impact"),
+        impact.alias("impact"),
         pct.alias("budget_pct"),
         spend.cast("double").alias("spend_exact"),
     )
@@ -148,22 +169,23 @@ def sweep(order: DataFrame, scenarios: DataFrame) -> DataFrame:
 def _next_zones(order: DataFrame, scenarios: DataFrame) -> DataFrame:
     """For each distinct usable budget, the first zone that it doesn't fund in full, as a plan row.
 
-    ``done_cost``, ``done_impact`` (in 1/10000) and ``done_zones`` are totals over the zones
-    before it, which are funded in full. Budgets are sorted in among the amounts at which
+    ``done_cost``, ``done_impact``, ``done_large`` (impacts too large for decimals) and
+    ``done_zones`` are totals over the zones before it, which are funded in full. Budgets are sorted in among the amounts at which
     zones are fully funded, so running totals answer them all without pairing them with zones.
     """
     restores = F.col("unit_cost") > 0
+    exactly, large = _impact_parts(zone_impact(F.col("capacity").cast(_AREA), F.col("risk_score")))
     zones = order.select(
         F.col("end_budget").alias("budget"), F.lit(False).alias("asked"), F.col("rank").alias("zone"),
-        F.when(restores, F.col("unit_cost") * F.col("capacity")).alias("cost"),
-        F.when(restores, (F.col("capacity") * units(F.col("risk_score")) * 10_000).cast("bigint")).alias("impact"),
+        F.when(restores, F.col("unit_cost").cast(_WHOLE) * F.col("capacity").cast(_WHOLE)).alias("cost"),
+        F.when(restores, exactly).alias("impact"), F.when(restores, large).alias("large"),
         (restores & (F.col("capacity") > 0)).cast("int").alias("funded"))
     budgets = usable_scenarios(scenarios).select("budget", F.lit(True).alias("asked")).distinct()
     placed = ordered_prefix(
         zones.unionByName(budgets, allowMissingColumns=True), [F.col("budget").asc(), F.col("asked").asc(), F.col("zone").asc()],
-        {"done_cost": F.col("cost"), "done_impact": F.col("impact"), "done_zones": F.col("funded"),
+        {"done_cost": F.col("cost"), "done_impact": F.col("impact"), "done_large": F.col("large"), "done_zones": F.col("funded"),
          "zones_before": F.when(F.col("asked"), 0).otherwise(1)}, rank_col="place", store_input=False)
-    asked = placed.where("asked").select("budget", "done_cost", "done_impact", "done_zones", (F.col("zones_before") + 1).alias("rank"))
+    asked = placed.where("asked").select("budget", "done_cost", "done_impact", "done_large", "done_zones", (F.col("zones_before") + 1).alias("rank"))
     return plan_rows(asked.join(order, "rank", "left"), F.col("budget"))
 
 
@@ -172,19 +194,22 @@ def scenario_summary(order: DataFrame, scenarios: DataFrame) -> DataFrame:
     def or_zero(name: str, kind: str) -> Column:
         return F.coalesce(F.col(name), F.lit(0)).cast(kind)
 
+    exactly, large = _impact_parts(F.col("impact"))
     totals = _next_zones(order, scenarios).select(
         "budget",
         (F.col("done_cost") + or_zero("cost_used", "decimal(30,2)")).alias("_cost"),
-        (F.col("done_impact") * F.lit("0.0001").cast("decimal(4,4)") + or_zero("impact", "decimal(30,4)")).alias("_impact"),
+        (F.col("done_impact") + F.coalesce(exactly, F.lit(0))).alias("_impact"),
+        (F.col("done_large") + F.coalesce(large, F.lit(0))).alias("_large"),
         (F.col("done_zones") + (or_zero("area_restored", "double") > 0).cast("int")).alias("_funded"))
     return _summary_rows(scenarios.select("scenario_id", "budget").join(totals, "budget", "left"))
 
 
 def summary(plans: DataFrame, scenarios: DataFrame) -> DataFrame:
     """One row per scenario, always: spend, share of budget used, impact, funded count, status."""
+    exactly, large = _impact_parts(F.col("impact"))
     totals = plans.groupBy("scenario_id").agg(
         F.sum(F.col("cost_used").cast("decimal(30,2)")).alias("_cost"),
-        F.sum(F.col("impact").cast("decimal(38,4)")).alias("_impact"),
+        F.sum(exactly).alias("_impact"), F.sum(large).alias("_large"),
         F.count_if(F.col("area_restored") > 0).alias("_funded"),
     )
     return _summary_rows(scenarios.select("scenario_id", "budget").join(totals, "scenario_id", "left"))
@@ -200,7 +225,7 @@ def _summary_rows(rows: DataFrame) -> DataFrame:
         F.when(valid, total_cost.cast("double")).alias("total_cost"),
         F.when(valid, F.when(b == 0, F.lit(0.0)).otherwise(
             F.round(F.try_divide(total_cost.cast("double") * 100, b), 1))).alias("budget_used_pct"),
-        F.when(valid, F.round(F.coalesce(F.col("_impact"), F.lit(0)), 4).cast("double")).alias("total_impact"),
+        F.when(valid, F.coalesce(F.col("_impact"), F.lit(0)).cast("double") + F.coalesce(F.col("_large"), F.lit(0.0))).alias("total_impact"),
         F.when(b.isNull(), "Invalid").when(b < 0, "Infeasible").otherwise("Optimal").alias("status"),
         F.when(valid, F.coalesce(F.col("_funded"), F.lit(0))).otherwise(F.lit(0)).cast("bigint").alias("n_zones"),
     )

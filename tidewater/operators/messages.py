@@ -49,19 +49,28 @@ def _parses(text: Column) -> tuple[Column, Column]:
     return F.from_json(text, _TYPED, _OPTS), F.from_json(text, _SWAPPED, _OPTS)
 
 
+def _is_single_value(text: Column) -> Column:
+    """Whether a text is one JSON value and nothing else; the bare token NaN counts as a number."""
+    # The text goes into an array before a mark that it can't hold, its own digest: what closes
+    # the array early or adds elements changes the number of elements or the last of them.
+    mark = F.md5(text.cast("binary"))
+    finite = F.regexp_replace(text, r"(?<=[:\[,\s])NaN(?=[,\]}\s])", "0")
+    strict = {"allowNonNumericNumbers": "false", "allowSingleQuotes": "false"}
+    read = F.from_json(F.concat(F.lit("["), finite, F.lit(',"'), mark, F.lit('"]')), "array<string>", strict)
+    return F.coalesce((F.size(read) == 2) & (F.get(read, F.lit(1)) == mark), F.lit(False))
+
+
 def _is_object(text: Column, typed: Column, swapped: Column) -> Column:
     # A syntax error or a non-object top level nulls every field and sets the corrupt
     # column in the typed parse. A type error in a number field also sets it, but then the
     # swapped parse holds that field as text, which tells the two cases apart.
     numbers_as_text = F.coalesce(*[swapped[f] for f in NUMBER_FIELDS])
     syntax_error = typed[_CORRUPT].isNotNull() & numbers_as_text.isNull()
-    # The reader stops after the first complete object; anything but white space after it
-    # makes the message incomplete JSON. When the first closing brace is also the last
-    # character, nothing follows. Otherwise the text must be the only element of an array;
-    # bare non-finite numbers, which that check doesn't know, are read as 0.
-    finite = F.regexp_replace(text, r"(?<=[:\[,\s])[+-]?(NaN|INF|Infinity)(?=[,\]}\s])", "0")
-    alone = F.json_array_length(F.concat(F.lit("["), finite, F.lit("]"))) == 1
-    ends_object = F.when(F.instr(text, "}") == F.length(text), F.lit(True)).otherwise(F.coalesce(alone, F.lit(False)))
+    # The reader stops after the first complete object and takes Infinity for a number. A text
+    # whose first closing brace is its last character ends with the object; other texts, and
+    # those with such a word, are read once more, strictly.
+    suspect = (F.instr(text, "}") != F.length(text)) | text.contains("Inf") | text.contains("INF")
+    ends_object = F.when(suspect, _is_single_value(text)).otherwise(F.lit(True))
     return F.coalesce(F.is_valid_utf8(text) & typed.isNotNull() & ~syntax_error & ends_object, F.lit(False))
 
 

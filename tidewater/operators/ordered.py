@@ -10,40 +10,22 @@ partition count, not by the data.
 
 from __future__ import annotations
 
-from typing import Iterator
-
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tidewater.session import cut_lineage
 
 _PART = "_part"
 
 
-def _local_prefix(sum_cols: list[str]):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        # One task sees one range partition, already sorted; totals continue across batches.
-        carried = {c: 0 for c in sum_cols}
-        for pdf in batches:
-            pdf = pdf.copy()
-            for c in sum_cols:
-                vals = pdf[c].fillna(0).astype("int64")
-                pdf[f"_local_{c}"] = (vals.cumsum() - vals + carried[c]).astype("int64")
-                carried[c] += int(vals.sum())
-            yield pdf
-    return run
-
-
 def ordered_prefix(df: DataFrame, order: list[Column], sums: dict[str, Column] | None = None,
                    group: tuple[str, ...] = (), rank_col: str = "rank",
                    partitions: int | None = None, store_input: bool = True) -> DataFrame:
     """Add ``rank_col`` (1..n in ``order``) and, for each ``sums`` entry, the exclusive
-    running total of that integer expression over the rows before it.
+    running total of that expression over the rows before it, 0 for the first row.
 
     With ``group`` set, ranks and totals restart in every group (the order is then taken
-    within the group). Sum expressions must be integral (bigint) so totals are exact.
+    within the group). Totals of decimals are exact; make them wide enough for the whole sum.
 
     Range partitioning samples its input in a job of its own before shuffling it, so the
     input is stored first. Pass ``store_input=False`` if it is cheap to compute twice.
@@ -53,7 +35,7 @@ def ordered_prefix(df: DataFrame, order: list[Column], sums: dict[str, Column] |
     parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     full_order = [F.col(g).asc_nulls_first() for g in group] + list(order)
     sum_names = [f"_v_{k}" for k in sums]
-    staged = df.withColumns({f"_v_{k}": v.cast("bigint") for k, v in sums.items()})
+    staged = df.withColumns({f"_v_{k}": v for k, v in sums.items()})
     if store_input:
         staged = cut_lineage(staged)
     # The lower 33 bits of the generated id count the rows of a partition from 0.
@@ -63,12 +45,9 @@ def ordered_prefix(df: DataFrame, order: list[Column], sums: dict[str, Column] |
               .withColumns({_PART: F.spark_partition_id(), "_local_rank": position}))
     ranged = cut_lineage(ranged)
 
-    local = ranged
-    if sum_names:
-        # mapInPandas keeps the range partitions as they are: no shuffle, rows pass through.
-        local_schema = T.StructType(
-            list(ranged.schema.fields) + [T.StructField(f"_local_{c}", T.LongType()) for c in sum_names])
-        local = ranged.mapInPandas(_local_prefix(sum_names), local_schema)
+    # Totals within a range partition, in its order; each window holds one such partition.
+    earlier = Window.partitionBy(_PART).orderBy("_local_rank").rowsBetween(Window.unboundedPreceding, -1)
+    local = ranged.withColumns({f"_local_{c}": F.coalesce(F.sum(c).over(earlier), F.lit(0)) for c in sum_names})
 
     totals = ranged.groupBy(_PART).agg(
         F.count(F.lit(1)).alias("_n"), *[F.coalesce(F.sum(c), F.lit(0)).alias(f"_t{c}") for c in sum_names]
