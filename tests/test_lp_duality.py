@@ -10,7 +10,8 @@ makes it a different program from the one the job solved.
 import numpy as np
 import pytest
 
-from tidewater.operators.lp import simplex
+from tidewater.operators.lp import simplex, solve
+from tidewater.operators.lp.tables import LPTables
 from tidewater.plans import runs
 
 
@@ -50,3 +51,46 @@ def test_strong_duality_on_stored_problems(spark, sf001):
             assert dual.status in ("Infeasible", "Unbounded"), pid
         checked += 1
     assert checked > 400
+
+
+def test_prices_of_a_worked_example(spark):
+    # max 3x + 5y: x <= 4, 2y <= 12, 3x + 2y <= 18 has its optimum at (2, 6) with prices 0, 3/2 and 1.
+    # Problem 2 is the same as a minimum of -3x - 5y with its rows turned around, so right sides are negative.
+    # Problem 3 states one equation twice, and problem 4 has no optimum.
+    rows = {1: [("<=", 4), ("<=", 12), ("<=", 18)], 2: [(">=", -4), (">=", -12), (">=", -18)], 3: [("=", 5), ("=", 10)], 4: [(">=", 1)]}
+    cells = {1: [(1, 1, 1), (2, 2, 2), (3, 1, 3), (3, 2, 2)], 3: [(1, 1, 1), (1, 2, 1), (2, 1, 2), (2, 2, 2)], 4: [(1, 1, 1)]}
+    cells[2] = [(r, v, -x) for r, v, x in cells[1]]
+    costs = {1: (3, 5), 2: (-3, -5), 3: (2, 7), 4: (1, 1)}
+    lp = LPTables(
+        spark.createDataFrame([(p, p != 2) for p in rows], "problem_id long, is_max boolean"),
+        spark.createDataFrame([(p, v + 1, "x", float(c), ">=0") for p, cs in costs.items() for v, c in enumerate(cs)], "problem_id long, var_id long, name string, cost double, bound string"),
+        spark.createDataFrame([(p, r + 1, sense, float(b)) for p, some in rows.items() for r, (sense, b) in enumerate(some)], "problem_id long, row_id long, sense string, rhs double"),
+        spark.createDataFrame([(p, r, v, float(x)) for p, some in cells.items() for r, v, x in some], "problem_id long, row_id long, var_id long, coef double"))
+    got = {(r.problem_id, r.row_id): r.price for r in solve.dual_prices(lp).collect()}
+    assert {k: v for k, v in got.items() if k[0] != 3} == pytest.approx({(1, 1): 0, (1, 2): 1.5, (1, 3): 1, (2, 1): 0, (2, 2): 1.5, (2, 3): 1})
+    assert got[3, 1] + 2 * got[3, 2] == pytest.approx(7)
+
+
+def _breaks(value: float, sense: str, is_max: bool) -> bool:
+    """Whether ``value`` has the wrong sign for ``sense`` in a maximum; a minimum turns it around."""
+    value = value if is_max else -value
+    return sense == ">" and value < -1e-6 or sense == "<" and value > 1e-6 or sense == "=" and abs(value) > 1e-6
+
+
+def test_prices_solve_the_dual_of_every_stored_problem(spark, sf001):
+    problems = {r.problem_id: r for r in runs.lp_problems(spark, sf001).collect()}
+    objectives = {r.problem_id: r.objective for r in runs.solve_lps_auto(spark, sf001).where("status = 'Optimal'").collect()}
+    prices = {}
+    for r in runs.lp_dual_prices(spark, sf001).collect():
+        prices.setdefault(r.problem_id, {})[r.row_id] = r.price
+    assert set(prices) == {p for p in objectives if problems[p].R} and len(prices) > 200
+    for p, price in prices.items():
+        problem = problems[p]
+        scale = 1 + max(map(abs, price.values()))
+        assert set(price) == {r.row_id for r in problem.R}
+        assert sum(price[r.row_id] * r.rhs for r in problem.R) == pytest.approx(objectives[p], rel=1e-6, abs=1e-6), p
+        for r in problem.R:
+            assert not _breaks(price[r.row_id] / scale, {"<=": ">", ">=": "<", "=": ""}[r.sense], problem.is_max), p
+        for v in problem.V:
+            left = v.cost - sum(price[c.row_id] * c.coef for c in problem.C if c.var_id == v.var_id)
+            assert not _breaks(left / (scale + abs(v.cost)), {">=0": "<", "<=0": ">", "free": "="}[v.bound], problem.is_max), p

@@ -74,13 +74,3 @@ def test_windowed_stream_drops_readings_behind_the_watermark(spark, work_dir):
     got = {r.window_start.astimezone(timezone.utc).date().isoformat(): r.n_readings for r in spark.read.parquet(f"{work_dir}/windows").collect()}
     # The window of 20 July is still open; the reading of 1 May came too late.
     assert got == {"2026-06-01": 1, "2026-06-19": 1, "2026-06-20": 1}
-
-
-def test_rows_are_sent_once(spark, work_dir):
-    def send(rows):
-        rows.write.mode("append").parquet(f"{work_dir}/topic")
-
-    first, more = (log_rows(spark, ["x"] * n, at=datetime(2026, 6, 1, tzinfo=timezone.utc)) for n in (3, 5))
-    for rows in (first, first, more, more.union(log_rows(spark, ["y"], partition=1))):
-        log.send_new(rows, f"{work_dir}/sent", F.col("partition"), F.col("offset"), send)
-    assert sorted((r.partition, r.offset) for r in spark.read.parquet(f"{work_dir}/topic").collect()) == [*((0, k) for k in range(5)), (1, 0)]

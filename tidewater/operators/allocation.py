@@ -265,6 +265,37 @@ def rank_by_impact(plans: DataFrame, group: tuple[str, ...] = ("scenario_id",))
     return ordered_prefix(plans, order, group=group, store_input=False)
 
 
+def cost_of_impact(inputs: DataFrame) -> DataFrame:
+    """The least money that reaches 1, 2, ... 100 percent of the impact of restoring all zones in full.
+
+    Impact is area times true risk, so zones without risk play no part, nor do zones of
+    infinite risk. Money goes to the zones with the most impact per cost first. Each zone
+    answers the percentages that its own impact spans in that order; there are always 100 rows.
+    """
+    spark = inputs.sparkSession
+    risk, capacity = F.col("risk_score"), F.col("capacity").cast(_WHOLE)
+    useful = inputs.filter((risk > 0) & (risk < float("inf")) & (F.col("capacity") > 0)).select(
+        "reef_id", "risk_score", F.col("unit_cost").cast(_WHOLE).alias("unit_cost"),
+        (capacity * F.round(risk, 4).cast("decimal(26,4)")).cast("decimal(28,4)").alias("impact"),
+        (capacity * F.col("unit_cost").cast(_WHOLE)).alias("cost"))
+    order = ordered_prefix(useful, [*density(risk, F.col("unit_cost")), F.col("reef_id").asc()],
+                           {"before": F.col("impact"), "spent": F.col("cost")})
+    total = order.agg(F.sum("impact")).first()[0] or 0
+    whole = F.lit(total).cast("decimal(28,4)")
+
+    def percent(reached: Column) -> Column:
+        return F.floor(F.try_divide(reached.cast("decimal(28,4)") * 100, whole)).cast("int")
+
+    first, last = percent(F.col("before")) + 1, percent(F.col("before") + F.col("impact"))
+    answered = order.filter(first <= last).withColumn("target_pct", F.explode(F.sequence(first, last)))
+    target = whole * F.col("target_pct") / 100
+    share = (target - F.col("before")).cast("double") / F.col("impact").cast("double")
+    found = answered.select("target_pct", target.cast("double").alias("target_impact"),
+                            (F.col("spent").cast("double") + share * F.col("cost").cast("double")).alias("min_budget"))
+    every = spark.range(1, 101).select(F.col("id").cast("int").alias("target_pct"))
+    return every.join(found, "target_pct", "left").na.fill(0.0)
+
+
 # DuckDB statements over views of the stored tables; money and areas in exact integers.
 def _duck_plan(source: str, budget: str, extra: str = "") -> str:
     """Plan rows for budget expression ``budget`` over funding-order rows ``source``."""
@@ -387,3 +418,15 @@ def marginal_value(order: DataFrame, scenarios: DataFrame) -> DataFrame:
     ).withColumn("marginal_rank", F.when(F.col("marginal_reef_id").isNotNull(), F.col("marginal_rank")))
     return usable_scenarios(scenarios).join(marginal, "budget", "left").select(
         "scenario_id", "budget", "marginal_reef_id", "marginal_rank", "weight_per_usd", "usd_to_fund_in_full")
+
+
+# The same curve by comparing each target with every zone.
+COST_OF_IMPACT_SQL = f"""
+WITH z AS (SELECT *, capacity * risk_score AS impact, capacity * unit_cost AS cost FROM ({ALLOCATION_INPUTS_SQL}) WHERE risk_score > 0 AND capacity > 0),
+o AS (SELECT *, sum(impact) OVER w AS reached, sum(cost) OVER w AS spent FROM z
+      WINDOW w AS (ORDER BY risk_score / unit_cost DESC, reef_id ROWS UNBOUNDED PRECEDING)),
+t AS (SELECT p::INTEGER AS target_pct, coalesce((SELECT sum(impact) FROM z), 0) * p / 100 AS target_impact FROM range(1, 101) r(p))
+SELECT target_pct, target_impact::DOUBLE AS target_impact,
+  coalesce(sum(cost * least(greatest((target_impact - (reached - impact)) / impact, 0), 1)), 0)::DOUBLE AS min_budget
+FROM t LEFT JOIN o ON true GROUP BY ALL
+"""

@@ -8,7 +8,8 @@ costs one partial row per map task, not one hot reducer.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import pandas as pd
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewater.config import DEFAULTS, PlanParams
@@ -111,37 +112,76 @@ def bleaching_recheck(scored: DataFrame, p: PlanParams = DEFAULTS) -> DataFrame:
     )
 
 
+def _window_totals(scored: DataFrame, window: Column, p: PlanParams) -> DataFrame:
+    """Additive totals behind the window means, per zone id and event-time window."""
+    sst, lat, score = F.col("sst_celsius"), F.col("lat"), F.round("risk_score", 4)
+    level, slope = (F.lit(str(x)).cast("decimal(8,4)") for x in (p.baseline_c, p.baseline_per_degree))
+    anomaly = (exact(sst) - (level - slope * F.abs(exact(lat)))).cast("decimal(24,10)")
+    compared = _usable(sst) & _usable(lat)
+    large = F.when(compared & anomaly.isNull(), sst - (p.baseline_c - p.baseline_per_degree * F.abs(lat)))
+    return scored.filter(F.col("event_time").isNotNull()).groupBy("reef_id", window.alias("w")).agg(
+        F.count(F.lit(1)).alias("n_readings"),
+        F.max(F.when(_usable(sst), sst)).alias("max_sst"),
+        F.sum(exact(sst)).alias("sst_sum"), F.sum(outsized(sst)).alias("sst_large"), F.count_if(_usable(sst)).alias("sst_n"),
+        F.sum(exact(score)).alias("score_sum"), F.sum(outsized(score)).alias("score_large"), F.count_if(_usable(score)).alias("score_n"),
+        F.sum(anomaly).alias("anomaly_sum"), F.sum(large).alias("anomaly_large"), F.count_if(compared).alias("anomaly_n"),
+    )
+
+
+def _merge_panes(totals: DataFrame, size: int, slide: int) -> DataFrame:
+    """Totals of sliding windows from those of the panes, ``slide`` long, that they consist of."""
+    start = F.unix_micros("w.start")
+    starts = F.sequence(start - (size - slide), start, F.lit(slide))
+    spread = totals.withColumn("at", F.explode(starts)).drop("w")
+    added = [c for c in totals.columns if c not in ("reef_id", "w", "max_sst")]
+    merged = spread.groupBy("reef_id", "at").agg(F.max("max_sst").alias("max_sst"), *[F.sum(c).cast(totals.schema[c].dataType).alias(c) for c in added])
+    return merged.withColumn("w", F.struct(F.timestamp_micros("at").alias("start"), F.timestamp_micros(F.col("at") + size).alias("end")))
+
+
 def windowed_risk(scored: DataFrame, size: str = "1 day", slide: str | None = None,
                   p: PlanParams = DEFAULTS) -> DataFrame:
     """SST, peak SST, risk and SST anomaly per zone id and event-time window.
 
     Windows are aligned to 00:00 UTC. With ``slide`` equal to ``size`` they tumble. The
     anomaly is SST minus the latitude baseline ``28 - 0.1*abs(lat)``. The same function
-    serves batch and streaming input (streams add a watermark before calling it).
+    serves batch and streaming input (streams add a watermark before calling it). In a batch,
+    each reading is added up once, in the pane between two window starts, and the windows are
+    put together from pane totals.
     """
-    sst = F.col("sst_celsius")
-    lat = F.col("lat")
-    ok_sst = _usable(sst)
-    level, slope = (F.lit(str(x)).cast("decimal(8,4)") for x in (p.baseline_c, p.baseline_per_degree))
-    anomaly = (exact(sst) - (level - slope * F.abs(exact(lat)))).cast("decimal(24,10)")
-    large_anomaly = F.when(ok_sst & _usable(lat) & anomaly.isNull(), sst - (p.baseline_c - p.baseline_per_degree * F.abs(lat)))
-    win = F.window("event_time", size, slide or size)
-    agg = scored.filter(F.col("event_time").isNotNull()).groupBy("reef_id", win.alias("w")).agg(
-        F.count(F.lit(1)).alias("n_readings"),
-        mean_of(sst).alias("avg_sst"),
-        F.max(F.when(ok_sst, sst)).alias("max_sst"),
-        mean_of(F.round("risk_score", 4)).alias("avg_risk_score"),
-        mean_with_outsized(F.sum(anomaly), F.count_if(ok_sst & _usable(lat)), F.sum(large_anomaly)).alias("avg_anomaly"),
-    )
-    return agg.select(
+    length, step = (pd.Timedelta(x) // pd.Timedelta("1us") for x in (size, slide or size))
+    if scored.isStreaming or length % step:
+        totals = _window_totals(scored, F.window("event_time", size, slide or size), p)
+    else:
+        totals = _window_totals(scored, F.window("event_time", slide or size), p)
+        if length > step:
+            totals = _merge_panes(totals, length, step)
+
+    def mean(name: str) -> Column:
+        return mean_with_outsized(F.col(f"{name}_sum"), F.col(f"{name}_n"), F.col(f"{name}_large"))
+
+    return totals.select(
         "reef_id",
         F.col("w.start").alias("window_start"),
         F.col("w.end").alias("window_end"),
         F.col("n_readings").cast("bigint"),
-        "avg_sst", "max_sst", "avg_risk_score", "avg_anomaly",
+        mean("sst").alias("avg_sst"), "max_sst", mean("score").alias("avg_risk_score"), mean("anomaly").alias("avg_anomaly"),
     )
 
 
+def bleaching_episodes(daily: DataFrame, line: float = DEFAULTS.bleaching_line_c) -> DataFrame:
+    """Runs of days on which a zone's mean SST stayed above ``line``, with their length and peak.
+
+    ``daily`` is the daily window table. A day with a mean at or below the line ends a run; days
+    without a mean neither end nor lengthen one. A window holds one zone's days, not its readings.
+    """
+    days = daily.filter(F.col("avg_sst").isNotNull()).withColumn("hot", F.col("avg_sst") > line)
+    # Hot days with the same number of cooler days before them belong to one run.
+    cooler = F.count_if(~F.col("hot")).over(Window.partitionBy("reef_id").orderBy("window_start"))
+    day = utc_day(F.col("window_start"))
+    return days.withColumn("run", cooler).filter("hot").groupBy("reef_id", "run").agg(
+        F.min(day).alias("first_day"), F.max(day).alias("last_day"), F.count(F.lit(1)).alias("n_days"), F.max("max_sst").alias("peak_sst")).drop("run")
+
+
 def duck_mean_half_up(total: str, n: str, digits: int = 4) -> str:
     """DuckDB: ``total / n`` rounded half away from zero, from an exact decimal sum."""
     mag = f"(abs({total}) * 100000000)::HUGEINT"
@@ -209,3 +249,12 @@ def sst_trend(daily: DataFrame) -> DataFrame:
         "reef_id", "n_days", utc_day(F.col("first_day")).alias("first_day"), utc_day(F.col("last_day")).alias("last_day"),
         "mean_daily_sst", "trend_c_per_year",
     )
+
+
+# DuckDB statement of the episodes, over a view ``daily`` of the daily window table.
+BLEACHING_EPISODES_SQL = """
+WITH d AS (SELECT *, count(*) FILTER (WHERE avg_sst <= 29) OVER (PARTITION BY reef_id ORDER BY window_start) AS run
+           FROM daily WHERE avg_sst IS NOT NULL)
+SELECT reef_id, min(window_start)::DATE AS first_day, max(window_start)::DATE AS last_day, count(*) AS n_days, max(max_sst) AS peak_sst
+FROM d WHERE avg_sst > 29 GROUP BY reef_id, run
+"""

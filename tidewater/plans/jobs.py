@@ -6,13 +6,17 @@ outputs other steps depend on, so later steps read stored tables instead of reco
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.config import DEFAULTS, PlanParams
 from tidewater.functions.scoring import bleaching_risk
-from tidewater.functions.timefmt import iso_utc
+from tidewater.functions.timefmt import iso_utc, utc_day
 from tidewater.operators import allocation as alloc
+from tidewater.operators import curation
 from tidewater.operators import messages as msg
 from tidewater.operators import reports as rep
 from tidewater.operators import zones as zn
@@ -145,7 +149,7 @@ def publish_round(messages: DataFrame, log_path: str, topic: str = "reef-sst-rea
 
     For Kafka that takes ``sent_path``, the table of rounds already sent.
     """
-    log.publish(log.as_log_rows(messages, topic, "request_day"), log_path, format, options, sent_path)
+    log.publish(log.as_log_rows(messages, topic, "request_day"), log_path, format, {"topic": topic, **(options or {})}, sent_path)
 
 
 def fetch_round(zones: DataFrame, day: str, transport: grid.Transport | None = None, tasks: int | None = None,
@@ -158,9 +162,56 @@ def fetch_round(zones: DataFrame, day: str, transport: grid.Transport | None = N
     return store_table(grid.fetch(requests, transport, partitions=tasks or task_parallelism(zones.sparkSession)), "answers")
 
 
+def missing_measurements(raw_log: DataFrame, requests: DataFrame) -> DataFrame:
+    """Requests for zones and days of which the log holds no measured temperature."""
+    sst = F.col("sst_celsius")
+    scored = msg.with_event_time(msg.score_observations(raw_log, keep=()))
+    measured = scored.where((F.col("data_source") == grid.MEASURED) & sst.isNotNull() & ~F.isnan(sst)).select(
+        "reef_id", utc_day(F.col("event_time")).alias("request_day")).distinct()
+    return requests.join(measured, ["reef_id", "request_day"], "left_anti")
+
+
+def backfill_measured(raw_log: DataFrame, zones: DataFrame, first_day: str, last_day: str, answer: Callable[[DataFrame], DataFrame],
+                      publish: Callable[[DataFrame], None], p: PlanParams = DEFAULTS) -> DataFrame:
+    """Fetch temperatures that the log lacks for a range of days, and publish those obtained.
+
+    ``answer`` turns requests into responses: ``grid.fetch`` asks the live service, and
+    ``grid.stored_answers`` looks them up. Of several answers for a zone and day the newest with
+    a value counts. Requests without a value publish nothing, as a baseline is no measurement,
+    and are made again by the next run. What was published is in the log then, so a rerun on the
+    grown log, also after a failure, fetches and publishes only what is still missing.
+    """
+    requests = grid.grid_requests(zones, first_day, last_day)
+    answers = store_table(answer(missing_measurements(raw_log, requests)), "answers")
+    newest = grid.decode_grid(answers, p.grid_unit).where("outcome = 'ok'").groupBy("reef_id", "request_day").agg(
+        F.max_by("sst_celsius", "request_id").alias("sst_celsius"))
+    rows = newest.join(zones.select("reef_id", "name", "lat", "lon"), "reef_id").select(
+        "reef_id", "request_day", "name", "lat", "lon", "sst_celsius", bleaching_risk(F.col("sst_celsius"), p).alias("bleaching_risk"),
+        F.lit(grid.MEASURED).alias("data_source"), F.date_format("request_day", "yyyy-MM-dd'T00:00:00+00:00'").alias("timestamp"))
+    built = store_table(rows.withColumn("value", msg.encode(rows)), "measured")
+    publish(built)
+    return built
+
+
+def add_to_log(log_path: str, topic: str = "reef-sst-readings") -> Callable[[DataFrame], None]:
+    """Appends messages to a folder log as a round of their own, which replaces no other."""
+    def add(messages: DataFrame) -> None:
+        named = messages.withColumn("run", F.lit(f"backfill-{uuid.uuid4().hex}"))
+        log.publish(log.as_log_rows(named, topic, "run"), log_path)
+
+    return add
+
+
+def curate(raw_log: DataFrame, zones: DataFrame, path: str) -> DataFrame:
+    """Replace the stored table of trusted readings; returns the rows read back."""
+    readings = curation.curated_readings(raw_log, zones)
+    sinks.write_table(readings, path)
+    return readings.sparkSession.read.schema(readings.schema).parquet(path)
+
+
 def score_log(spark: SparkSession, zone_risk_path: str, log_path: str | None = None, format: str = "kafka",
               options: dict | None = None, p: PlanParams = DEFAULTS) -> DataFrame:
-    """Score a whole topic or log folder into the stored zone risk table."""
+    """Score a whole topic, its archive or another log folder into the stored zone risk table."""
     return zone_risk_batch_job(log.read_log(spark, log_path, format, options), zone_risk_path, show=False, p=p)
 
 
@@ -230,13 +281,11 @@ def republish_clean(raw_log: DataFrame, topic_path: str, format: str = "parquet"
     )
     out = out.withColumn("value", msg.encode(out))
     if format == "kafka":
-        def send(rows: DataFrame) -> None:
-            log.to_kafka(rows.select("value"), options)
-
+        topic = log.kafka_topic(options or {})
         if sent_path:
-            log.send_new(out, sent_path, F.col("source_partition"), F.col("source_offset"), send)
+            log.send_new(out.select("source_partition", "source_offset", "value"), sent_path, F.col("source_partition"), F.col("source_offset"), topic)
         else:
-            send(out)
+            topic.send(out.select("value"))
     else:
         (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("source_partition").format(format).save(topic_path))

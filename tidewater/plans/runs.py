@@ -23,7 +23,7 @@ from tidewater.operators.lp import solve as lp_solve
 from tidewater.operators.lp import standard as lp_standard
 from tidewater.operators.lp import tables as lp_tables
 from tidewater.plans import jobs
-from tidewater.session import scratch_path, store_table
+from tidewater.session import scratch_path, store_table, task_parallelism
 from tidewater.sources import grid
 from tidewater.sources import log as log_source
 from tidewater.streaming import incremental
@@ -114,6 +114,17 @@ def scored_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     return rep.preview(scored(spark, data_dir), 20)
 
 
+def bleaching_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spells of days above the bleaching line per zone."""
+    return zn.bleaching_episodes(daily_zone_risk(spark, data_dir))
+
+
+def curated_readings(spark: SparkSession, data_dir: str, table_path: str | None = None) -> DataFrame:
+    """Replace the table of trusted readings: valid, tied to catalogued zones, copies merged."""
+    target = table_path or scratch_path(spark, "curated_readings")
+    return jobs.curate(messages(spark, data_dir), catalog(spark, data_dir), target)
+
+
 # ---- dashboard -----------------------------------------------------------------------------
 
 def reef_status_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -188,6 +199,11 @@ def rank_allocation_by_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def budget_for_impact_target(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The least money for each percentage of the impact that restoring all zones would have."""
+    return alloc.cost_of_impact(allocation_inputs(spark, data_dir))
+
+
 # ---- grid service and producer ----------------------------------------------------------------
 
 def responses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -219,6 +235,17 @@ def sst_ingest_round(spark: SparkSession, data_dir: str, log_path: str | None =
     return rows.drop("request_day")
 
 
+def backfill_measured_sst(spark: SparkSession, data_dir: str, log_path: str | None = None,
+                          first_day: str = "2026-01-01", last_day: str = "2026-12-31", live: bool = False) -> DataFrame:
+    """Publish measured temperatures that the log lacks, from the live grid service or stored answers."""
+    def fetch(requests: DataFrame) -> DataFrame:
+        return grid.fetch(requests, partitions=task_parallelism(spark))
+
+    answer = fetch if live else grid.stored_answers(responses(spark, data_dir))
+    add = jobs.add_to_log(log_path or scratch_path(spark, "sst_log"))
+    return jobs.backfill_measured(messages(spark, data_dir), catalog(spark, data_dir), first_day, last_day, answer, add)
+
+
 # ---- jobs ----------------------------------------------------------------------------------
 
 def zone_risk_batch_job(spark: SparkSession, data_dir: str, zone_risk_path: str | None = None) -> DataFrame:
@@ -272,6 +299,11 @@ def solve_lps_auto(spark: SparkSession, data_dir: str) -> DataFrame:
     return lp_solve.solve_tables(lp_tables.read_lp_tables(spark, data_dir), "auto")
 
 
+def lp_dual_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What one more unit of each constraint's right side is worth, for every solved problem."""
+    return lp_solve.dual_prices(lp_tables.read_lp_tables(spark, data_dir))
+
+
 def lp_batch_solve(spark: SparkSession, data_dir: str, results_path: str | None = None) -> DataFrame:
     """Solve every stored problem and write the results table; returns the stored rows."""
     target = results_path or scratch_path(spark, "lp_results")
@@ -347,6 +379,20 @@ def stream_decode_land(spark: SparkSession, data_dir: str, work_path: str | None
     return spark.read.parquet(f"{base}/observations")
 
 
+def archive_topic(spark: SparkSession, data_dir: str, archive_path: str | None = None) -> DataFrame:
+    """Add the topic's new records to the archive; returns the whole archive."""
+    base = (archive_path or scratch_path(spark, "archive")).rstrip("/")
+    _finish(stream_jobs.archive_topic(message_stream(spark, data_dir), f"{base}/records", f"{base}/_checkpoint"))
+    schema = "topic string, partition int, offset bigint, timestamp timestamp, timestampType int, key binary, value binary, archive_day date"
+    return spark.read.schema(schema).parquet(f"{base}/records")
+
+
+def stream_current_conditions(spark: SparkSession, data_dir: str, work_path: str | None = None) -> DataFrame:
+    base = (work_path or scratch_path(spark, "stream_conditions")).rstrip("/")
+    _finish(stream_jobs.stream_current_conditions(message_stream(spark, data_dir), f"{base}/conditions", f"{base}/_checkpoint"))
+    return spark.read.parquet(f"{base}/conditions")
+
+
 def stream_validate_messages(spark: SparkSession, data_dir: str, work_path: str | None = None) -> DataFrame:
     base = (work_path or scratch_path(spark, "stream_validate")).rstrip("/")
     _finish(stream_jobs.stream_validate(message_stream(spark, data_dir), f"{base}/clean", f"{base}/quarantine",
