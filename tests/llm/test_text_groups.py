@@ -113,7 +113,24 @@ def test_short_items_and_scripts_without_spaces(spark):
     docs = [(1, "Quiz: what is the capital of «France»? Paris."), (2, "今天的问题。水在标准大气压下的沸点是多少摄氏度?答案很简单。"), (3, "質問:日本の首都はどこですか。東京です。"),
             (4, "What is the capital of"), (5, "France? What is the capital of Spain? …!"), (6, "今天天气很好,我们去公园散步。"), (7, "who wrote—Faust"), (8, None)]
     found = leaked_items(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
-    assert {(r.doc_id, r.item_id, r.edits) for r in found.collect()} == {(1, 1, 0), (2, 2, 0), (3, 3, 0), (7, 5, 0)}
+    # Six words may differ by one edit: a missing last word, or Spain instead of France.
+    assert {(r.doc_id, r.item_id, r.edits) for r in found.collect()} == {(1, 1, 0), (2, 2, 0), (3, 3, 0), (7, 5, 0), (4, 1, 1), (5, 1, 1)}
+
+
+@pytest.mark.parametrize("size", [5, 6, 7])
+def test_short_items_are_found_with_one_edit(spark, size):
+    draw = random.Random(size)
+    items = [prose(draw, size) for _ in range(12)]
+    docs, expected = [], set()
+    for k, item in enumerate(items):
+        for at in range(size):
+            for n, changed in enumerate(([*item[:at], *item[at + 1 :]], [*item[:at], "zzz", *item[at + 1 :]], [*item[:at], "zzz", *item[at:]], [*item[:at], "zzz", "yyy", *item[at + 2 :]])):
+                doc = 1000 * k + 10 * at + n
+                docs.append((doc, " ".join([*prose(draw, 9), *changed, *prose(draw, 9)]) if at % 2 else " ".join(changed)))
+                if n < 3 or at == size - 1:
+                    expected.add((doc, k))
+    found = leaked_items(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame([(k, " ".join(i)) for k, i in enumerate(items)], "item_id long, text string"))
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == expected
 
 
 def test_edit_distance_to_the_closest_part():

@@ -108,6 +108,19 @@ def test_quality_statistics_and_adaptive_limits(spark):
     assert quality.judge(spark.createDataFrame([], "doc_id long, text string, lang string, source string")).count() == 0
 
 
+def test_one_more_document_changes_no_other_verdict(spark):
+    draw = random.Random(9)
+
+    def text(symbols):
+        words = ["".join(draw.choice("abcdefgh") for _ in range(draw.randint(3, 8))) for _ in range(60)]
+        return " ".join(words + ["#"] * symbols)
+
+    rows = [(k, text(0), "en", "plain") for k in range(400)] + [(1000 + k, text(25 if k % 2 else 0), "en", "code") for k in range(99)]
+    schema = "doc_id long, text string, lang string, source string"
+    few, more = ({r.doc_id: r.kept for r in quality.judge(spark.createDataFrame(some, schema)).collect()} for some in (rows, [*rows, (5000, text(0), "en", "code")]))
+    assert {k: v for k, v in more.items() if k != 5000} == few
+
+
 def test_languages_of_held_out_texts(spark):
     draw = random.Random(7)
     syllables = {"aa": ["ka", "lo", "mi", "tu"], "bb": ["sch", "ung", "er", "ein"], "cc": ["é", "eau", "oi", "que"]}

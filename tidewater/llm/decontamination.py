@@ -9,8 +9,8 @@ Spark joins. Every candidate is confirmed by its exact edit distance to the item
 Only passages that share enough word pairs with some item are embedded, since each edit
 breaks at most two pairs. The pairs of all items are kept in a bitmap of fixed size. Passages
 start where known pairs begin and, in longer runs of them, so often that one start falls on
-each copy's first words, whatever stands before it. Items of a few words are found as exact
-copies, by a join on their words.
+each copy's first words, whatever stands before it. Items of a few words are found by a join on
+their words, and with one edit by joins on their words with one left out.
 """
 
 from __future__ import annotations
@@ -125,6 +125,56 @@ def _short_runs(bits: np.ndarray, widths: list[int]):
     return run
 
 
+def _key(words: list[np.ndarray]) -> np.ndarray:
+    """One key for each row of words, given column by column."""
+    keys = np.full(len(words[0]), len(words), np.uint64)
+    for column in words:
+        keys = arrays.mix(keys * np.uint64(0x9E3779B97F4A7C15) + column)
+    return keys
+
+
+def _keys_with_gap(words: np.ndarray) -> list[np.ndarray]:
+    """The keys of rows of words with one word left out, for each place in turn."""
+    columns = list(words.T)
+    return [_key(columns[:j] + columns[j + 1 :]) for j in range(len(columns))]
+
+
+def _short_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The keys by which a short item is found where one word was replaced, added or dropped, and its word pairs."""
+    for batch in batches:
+        for i, words in enumerate(batch["item_words"]):
+            row = words.values.to_numpy().view(np.uint64)
+            keys = np.unique(np.concatenate([_key(list(row[:, None])), *_keys_with_gap(row[None])]))
+            yield pa.record_batch([*(batch[c].slice(i, 1) for c in ("item", "item_words")), *(
+                arrays.int_lists(x, np.array([len(x)])) for x in (keys, _run_slots(row, 2)))], ["item", "item_words", "item_keys", "pairs"])
+
+
+def _short_passages(pairs: np.ndarray, keys: np.ndarray, widths: list[int]):
+    """The passages of each text that may hold a short item with one edit, with the key that tells."""
+    whole, gapped = {*widths, *(w - 1 for w in widths)}, {*widths, *(w + 1 for w in widths)}
+    reach = max(gapped)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in arrays.slices(batches, "text"):
+            hashes, first = _words(batch["text"])
+            slots, paired = _next_pairs(hashes, first)
+            known = np.concatenate([[0], np.cumsum(paired & arrays.in_bitmap(pairs, slots))])
+            # An edit breaks two of an item's pairs at most, and five words have four.
+            starts = np.flatnonzero(known[np.minimum(np.arange(len(hashes)) + reach, len(hashes))] - known[:-1] >= 2)
+            text = np.searchsorted(first, starts, "right") - 1
+            for width in sorted(whole | gapped):
+                inside = starts + width <= first[text + 1]
+                at, of = starts[inside], text[inside]
+                words = hashes[at[:, None] + np.arange(width)]
+                found = [_key(list(words.T))] * (width in whole) + (_keys_with_gap(words) if width in gapped else [])
+                for key in found:
+                    hit = np.flatnonzero(arrays.in_bitmap(keys, (key % np.uint64(arrays.BITMAP_SLOTS)).astype(np.int64) + 1))
+                    if len(hit):
+                        yield pa.record_batch([batch["id"].take(pa.array(of[hit])), arrays.int_lists(words[hit].reshape(-1), np.arange(1, len(hit) + 1) * width),
+                                               pa.array(key[hit].view(np.int64))], ["id", "words", "key"])
+    return run
+
+
 def _passages(bits: np.ndarray, edits: float, shortest: int, longest: int, scales: list[int]):
     """The passages of each text that may hold an item: their words and keys."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -194,6 +244,23 @@ def _edited_copies(texts: DataFrame, known: DataFrame, out: T.StructType, edits:
     return compared.where(F.col("edits") <= F.col("item_words") * edits)
 
 
+def _short_edited(texts: DataFrame, short: DataFrame, out: T.StructType, edits: float) -> DataFrame:
+    """Pairs of a text and a short item that it contains with one word edit."""
+    longs = T.ArrayType(T.LongType())
+    keyed = store_table(short.select("item", "item_words").mapInArrow(_short_keys, T.StructType([
+        T.StructField("item", out[1].dataType), *(T.StructField(c, longs) for c in ("item_words", "item_keys", "pairs"))])), "short")
+    widths = [r.width for r in keyed.select(F.size("item_words").alias("width")).distinct().collect()]
+    # The number of slots is a power of two, so the lowest bits of a key are its remainder.
+    slot = F.col("item_key").bitwiseAND(F.lit(arrays.BITMAP_SLOTS - 1)) + 1
+    keys = arrays.bitmap(keyed.select(F.explode("item_keys").alias("item_key")).select(slot.alias("slot")), "slot")
+    pairs = arrays.bitmap(keyed.select(F.explode("pairs").alias("pair")), "pair")
+    passages = texts.mapInArrow(_short_passages(pairs, keys, widths), T.StructType([
+        T.StructField("id", out[0].dataType), T.StructField("words", longs), T.StructField("key", T.LongType())])).distinct()
+    compared = passages.join(keyed.select("item", "item_words", F.explode("item_keys").alias("key")), "key").select("id", "item", "words", "item_words").mapInArrow(
+        _verify, T.StructType([T.StructField("id", out[0].dataType), T.StructField("item", out[1].dataType), *out[2:]]))
+    return compared.where(F.col("edits") <= F.col("item_words") * edits)
+
+
 def leaked_items(
     df: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     item_col: str = "item_id", item_text_col: str = "text", *, edits: float = 0.2, min_words: int = 8,
@@ -203,7 +270,7 @@ def leaked_items(
     One row per document id and item id: both ids, ``item_words`` and ``edits``, the smallest
     word edit distance found. Words are runs of letters and digits, A-Z in lower case, so
     punctuation, case and spacing don't hide a copy; in scripts without spaces each character
-    is a word. Items with fewer than ``min_words`` words are found only as exact copies. Null
+    is a word. Items with fewer than ``min_words`` words are found with one edit at most. Null
     and empty texts contain nothing and are contained nowhere; repeated rows and ids give one
     row; other columns are ignored.
     """
@@ -221,6 +288,9 @@ def leaked_items(
         runs = texts.mapInArrow(_short_runs(bits, widths), T.StructType([T.StructField("id", out[0].dataType), T.StructField("item_words", longs)]))
         found.append(runs.distinct().join(short.select("item", "item_words"), "item_words").select(
             "id", "item", F.size("item_words").alias("item_words"), F.lit(0).alias("edits")))
+        editable = short.where(F.size("item_words") * edits >= 1)
+        if not editable.isEmpty():
+            found.append(_short_edited(texts, editable, out, edits))
     if not known.isEmpty():
         found.append(_edited_copies(texts, known, out, edits))
     if not found:

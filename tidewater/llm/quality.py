@@ -60,15 +60,16 @@ def statistics(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", gr
         F.col("words.again").cast("long").alias("n_repeat_words"), F.col("lines.all").alias("n_lines"))
 
 
-def judge(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", groups: tuple[str, ...] = ("lang", "source"), *, reach: float = 3.0, least_rows: int = 100) -> DataFrame:
+def judge(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", groups: tuple[str, ...] = ("lang", "source"), *, reach: float = 3.0, trusted_rows: int = 100) -> DataFrame:
     """Each document's statistics, ``base_failed`` and ``kept``.
 
     ``base_failed``: fewer than 20 words, or over 30 % of them in repeated runs of eight.
     Others are kept if symbols per word, the share of repeated lines and the mean word length
-    lie within ``reach`` quartile distances of the middle half of their group. Groups with
-    fewer than ``least_rows`` documents use the limits of their first grouping column, and if
-    that has too few rows, those of all documents. Null and blank texts fail; null groups are
-    groups; repeated rows count and return as often as they occur.
+    lie within ``reach`` quartile distances of the middle half of their group. A group's limits
+    are averaged with those of its first grouping column, and these with those of all documents.
+    Limits weigh as much as their documents, the wider ones as much as ``trusted_rows``, so they
+    follow a growing group gradually. Null and blank texts fail; null groups are groups;
+    repeated rows count and return as often as they occur.
     """
     keys = [f"group{k}" for k in range(len(groups))]
     rates = {"symbols_per_word": F.col("n_symbols") / F.col("n_words"), "repeated_lines": F.col("n_dup_lines") / F.col("n_lines"),
@@ -89,10 +90,15 @@ def judge(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", groups:
         return sketched.select(*(c for c in keys if c in sketched.columns), "rows", F.struct(*ranges).alias(name))
 
     own, wide, every = limits(sketches, "own"), limits(merged(keys[0]), "wide").withColumnsRenamed({"rows": "wide_rows", keys[0]: "key"}), limits(merged(), "every").drop("rows")
+    def blended(near: str, rows: str, far: Callable[[str, str], Column]) -> Callable[[str, str], Column]:
+        weight = F.col(rows) / (F.col(rows) + trusted_rows)
+        return lambda n, end: weight * F.col(f"{near}.{n}.{end}") + (1 - weight) * far(n, end)
+
+    limit = blended("own", "rows", blended("wide", "wide_rows", lambda n, end: F.col(f"every.{n}.{end}")))
     chosen = (
         own.join(wide, own[keys[0]].eqNullSafe(wide["key"])).crossJoin(every)
         .select(*(F.col(k).alias(f"of_{k}") for k in keys),
-                F.when(F.col("rows") >= least_rows, F.col("own")).when(F.col("wide_rows") >= least_rows, F.col("wide")).otherwise(F.col("every")).alias("limits")))
+                F.struct(*(F.struct(*(limit(n, end).alias(end) for end in ("low", "high"))).alias(n) for n in rates)).alias("limits")))
     same = [F.col(k).eqNullSafe(F.col(f"of_{k}")) for k in keys]
     inside = [F.col(n).between(F.col(f"limits.{n}.low"), F.col(f"limits.{n}.high")) for n in rates]
     base_failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
