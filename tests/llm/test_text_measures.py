@@ -130,6 +130,11 @@ def test_languages_of_held_out_texts(spark):
     model = language_id.train(df.where("doc_id % 4 <> 1"))
     found = language_id.identify(df.where("doc_id % 4 = 1"), model).collect()
     assert np.mean([r.lang == r.lang_pred for r in found]) > 0.97 and all(0 <= r.score <= 1 for r in found)
+    least = language_id.least_score(df, model, per_language=20)
+    unknown = [" ".join("".join(draw.choice("\u0434\u0436\u0444\u044b\u0449") for _ in range(6)) for _ in range(30)) for _ in range(20)]
+    scores = [r.score for r in language_id.identify(spark.createDataFrame([(t,) for t in unknown], "text string"), model).collect()]
+    assert np.mean([r.score >= least for r in found]) > 0.95 and np.mean([s < least for s in scores]) > 0.9
+    assert language_id.least_score(df.limit(0), None) == 0
     odd = spark.createDataFrame([(1, None), (2, ""), (3, "12 !?"), (4, "ka" * 100000)], "doc_id long, text string")
     assert [r.lang_pred for r in language_id.identify(odd, model).orderBy("doc_id").collect()] == ["und", "und", "und", "aa"]
     assert language_id.train(df.limit(0)) is None

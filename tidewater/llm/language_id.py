@@ -146,22 +146,40 @@ def fit(texts: list[str], languages: list[str], *, steps: int = 240, batch: int
     return model
 
 
+def _dealt(df: DataFrame, id_col: str, text_col: str, lang_col: str, per_language: int) -> DataFrame:
+    """Labelled rows dealt by a hash of their id into hands of about ``per_language`` rows of each language."""
+    known = df.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).where("lang is not null and text is not null")
+    counts = known.groupBy("lang").count().withColumn("share", F.lit(float(per_language)) / F.col("count")).drop("count")
+    part = F.pmod(F.xxhash64("id"), F.lit(1 << 30)) / float(1 << 30)
+    return known.join(F.broadcast(counts), "lang").withColumn("hand", F.floor(part / F.col("share")))
+
+
 def train(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang", *, per_language: int = 500, chars: int = 240) -> LanguageModel | None:
     """Train on one snippet of ``chars`` characters from about ``per_language`` rows of each language.
 
     Rows and the place of the snippet are chosen by a hash of the id. Rows with a null
     text or language are left out.
     """
-    known = df.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).where("lang is not null and text is not null")
-    counts = known.groupBy("lang").count().withColumn("share", F.lit(float(per_language)) / F.col("count"))
-    part = F.pmod(F.xxhash64("id"), F.lit(1 << 30)) / float(1 << 30)
     place = F.pmod(F.xxhash64("id", F.lit("place")), F.greatest(F.length("text") - chars + 1, F.lit(1))) + 1
     rows = (
-        known.join(F.broadcast(counts), "lang").where(part < F.col("share"))
+        _dealt(df, id_col, text_col, lang_col, per_language).where("hand = 0")
         .select("lang", F.substring("text", place.cast("int"), F.lit(chars)).alias("text")).orderBy("lang", "text").collect())
     return fit([r["text"] for r in rows], [r["lang"] for r in rows])
 
 
+def least_score(df: DataFrame, model: LanguageModel | None, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang", *,
+                lost: float = 0.001, hands: int = 3, per_language: int = 500) -> float:
+    """The score that all but a share ``lost`` of texts in known languages reach.
+
+    It is measured on whole texts of up to ``hands`` times ``per_language`` rows of each language
+    that ``train`` did not see. A text in another language often stays below it. With a single
+    language every text scores 1, and nothing can be told. Without such rows it is 0.
+    """
+    unseen = _dealt(df, id_col, text_col, lang_col, per_language).where(F.col("hand").between(1, hands))
+    scored = identify(unseen.select("text"), model).where(F.col("lang_pred") != UNDETERMINED)
+    return scored.agg(F.percentile_approx("score", lost, 10_000)).first()[0] or 0.0
+
+
 def probabilities(model: LanguageModel, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """For each text the mean over its bytes of the language probabilities; 0 for an empty text."""
     x, real, text = windows(data, offsets)
