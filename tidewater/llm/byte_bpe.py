@@ -73,7 +73,7 @@ def load(path: str):
     for token, rank in ranks.items():
         splits = ((token[:k], token[k:]) for k in range(1, len(token)))
         merges += [(rank, ranks[a], ranks[b], names[a], names[b]) for a, b in splits if a in ranks and b in ranks]
-    model = models.BPE({names[t]: r for t, r in ranks.items()}, [m[3:] for m in sorted(merges)], ignore_merges=True)
+    model = models.BPE({names[t]: r for t, r in ranks.items()}, [m[3:] for m in sorted(merges)], ignore_merges=True, cache_capacity=0)
     tokenizer = Tokenizer(model)
     tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=True)
     return tokenizer
@@ -89,9 +89,9 @@ def encode_texts(texts: list[str], path: str) -> list[bytes]:
     known = _known.setdefault(path, {})
     if len(known) > REMEMBERED_IDS:
         known.clear()
-    new = list({p for found in pieces for p in found if p not in known})
-    for piece, coded in zip(new, tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-        known[piece] = array("I", coded.ids).tobytes()
+    new = {p for found in pieces for p in found if p not in known}
+    for piece in new:  # one by one: the library's batch calls keep memory that they don't give back
+        known[piece] = array("I", tokenizer.encode(piece, add_special_tokens=False).ids).tobytes()
     joined = [b"".join(map(known.__getitem__, found)) for found in pieces]
     for piece in new:
         if len(piece) > LONGEST:
@@ -123,7 +123,7 @@ def encode(df: DataFrame, path: str, text_col: str = "text") -> DataFrame:
             counts = np.array([len(c) // 4 for c in coded])
             starts, inside = character_starts(*arrays.flat(batch[text_col]), np.frombuffer(b"".join(coded), "<u4"), lengths)
             ends = np.cumsum(counts)
-            packed = memoryview(starts.astype("<u4").tobytes())
+            packed = starts.astype("<u4").tobytes()  # Arrow never gives back slices of a memoryview
             within = np.concatenate([[0], np.cumsum(inside)])
             yield pa.record_batch([
                 *batch.columns, pa.array(coded, pa.binary()),
