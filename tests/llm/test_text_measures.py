@@ -33,6 +33,7 @@ def test_token_ids_equal_tiktoken_and_decode_back(spark, texts):
     library = tiktoken.Encoding("plain", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
     df = spark.createDataFrame([(k, t, "clash") for k, t in enumerate(texts)], "doc_id long, text string, token_ids string")
     rows = byte_bpe.decode(byte_bpe.encode(df, path), path).collect()
+    assert sorted(byte_bpe.encode_and_decode(df, path).collect()) == sorted(rows)
     lengths = {rank: token for token, rank in ranks.items()}
     for r in rows:
         text, ids = r.text or "", np.frombuffer(r.token_ids, "<u4").tolist()

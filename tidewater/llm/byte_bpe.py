@@ -12,7 +12,7 @@ import base64
 import os
 import re
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -109,14 +109,13 @@ def character_starts(data: np.ndarray, offsets: np.ndarray, ids: np.ndarray, len
     return character[at] - character[offsets[text]], ~opens[at]
 
 
-def encode(df: DataFrame, path: str, text_col: str = "text") -> DataFrame:
-    """Add packed ``token_ids``, packed ``token_starts`` (the character in which each token
-    starts) and ``split_tokens``, the number of tokens that start inside a character.
+_ENCODED = {"token_ids": T.BinaryType(), "token_starts": T.BinaryType(), "split_tokens": T.LongType()}
+_DECODED = {"decoded": T.BinaryType()}
+Batches = Iterator[pa.RecordBatch]
 
-    Special strings are ordinary text. Null and empty texts have no tokens. Rows are kept as
-    they are, with all columns; columns with the names of the results are replaced.
-    """
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def _encoder(path: str, text_col: str) -> Callable[[Batches], Batches]:
+    def run(batches: Batches) -> Batches:
         lengths = np.array([len(t) for t in token_bytes(path)])
         for batch in arrays.slices(batches, text_col):
             coded = encode_texts([t or "" for t in batch[text_col].to_pylist()], path)
@@ -128,27 +127,45 @@ def encode(df: DataFrame, path: str, text_col: str = "text") -> DataFrame:
             yield pa.record_batch([
                 *batch.columns, pa.array(coded, pa.binary()),
                 pa.array([packed[4 * (e - n) : 4 * e] for e, n in zip(ends, counts, strict=True)], pa.binary()),
-                pa.array(within[ends] - within[ends - counts], pa.int64())], [*columns, *added])
+                pa.array(within[ends] - within[ends - counts], pa.int64())], [*batch.schema.names, *_ENCODED])
         _known.clear()  # the worker may run other tasks next
+    return run
+
+
+def _decoder(path: str, ids_col: str) -> Callable[[Batches], Batches]:
+    def run(batches: Batches) -> Batches:
+        table = token_bytes(path)
+        for batch in arrays.slices(batches, ids_col):
+            decoded = [b"".join(map(table.__getitem__, array("I", x or b""))) for x in batch[ids_col].to_pylist()]
+            yield pa.record_batch([*batch.columns, pa.array(decoded, pa.binary())], [*batch.schema.names, *_DECODED])
+    return run
+
 
-    added = {"token_ids": T.BinaryType(), "token_starts": T.BinaryType(), "split_tokens": T.LongType()}
+def _with_columns(df: DataFrame, run: Callable[[Batches], Batches], added: dict[str, T.DataType]) -> DataFrame:
     rest = df.drop(*added)
-    columns = rest.columns
     return rest.mapInArrow(run, T.StructType([*rest.schema.fields, *(T.StructField(c, t) for c, t in added.items())]))
 
 
+def encode(df: DataFrame, path: str, text_col: str = "text") -> DataFrame:
+    """Add packed ``token_ids``, packed ``token_starts`` (the character in which each token
+    starts) and ``split_tokens``, the number of tokens that start inside a character.
+
+    Special strings are ordinary text. Null and empty texts have no tokens. Rows are kept as
+    they are, with all columns; columns with the names of the results are replaced.
+    """
+    return _with_columns(df, _encoder(path, text_col), _ENCODED)
+
+
 def decode(df: DataFrame, path: str, ids_col: str = "token_ids") -> DataFrame:
     """Add ``decoded``, the bytes of packed token ids; null ids give no bytes.
 
     A character whose bytes are spread over tokens comes back whole, as bytes are joined
     before anything reads them as text.
     """
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = token_bytes(path)
-        for batch in arrays.slices(batches, ids_col):
-            decoded = [b"".join(map(table.__getitem__, array("I", x or b""))) for x in batch[ids_col].to_pylist()]
-            yield pa.record_batch([*batch.columns, pa.array(decoded, pa.binary())], [*columns, "decoded"])
+    return _with_columns(df, _decoder(path, ids_col), _DECODED)
+
 
-    rest = df.drop("decoded")
-    columns = rest.columns
-    return rest.mapInArrow(run, T.StructType([*rest.schema.fields, T.StructField("decoded", T.BinaryType())]))
+def encode_and_decode(df: DataFrame, path: str, text_col: str = "text") -> DataFrame:
+    """What ``decode`` gives for the result of ``encode``, in one Python process per task instead of two."""
+    encoded, decoded = _encoder(path, text_col), _decoder(path, "token_ids")
+    return _with_columns(df, lambda batches: decoded(encoded(batches)), _ENCODED | _DECODED)

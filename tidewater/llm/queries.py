@@ -46,8 +46,7 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token ids of each document and the text decoded from them, as digests."""
     path = byte_bpe.tokenizer_file("byte_bpe_multi_50k.tiktoken")
-    coded = byte_bpe.encode(_table(spark, data_dir, "documents").select("doc_id", "text"), path)
-    return byte_bpe.decode(coded.select("doc_id", "token_ids", "split_tokens"), path).select(
+    return byte_bpe.encode_and_decode(_table(spark, data_dir, "documents").select("doc_id", "text"), path).select(
         "doc_id", F.expr("octet_length(token_ids) div 4").alias("n_tokens"), F.sha2("token_ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"), "split_tokens")
 
