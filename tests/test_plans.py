@@ -1,5 +1,7 @@
 """Physical plan checks: native expressions in the hot path, pruned scans, no single-task window over zones."""
 
+import re
+
 import pytest
 
 from tidewater.plans import runs
@@ -27,7 +29,8 @@ def test_funding_order_has_no_single_partition_window_over_zones(spark, sf0001):
     plan = _plan(df)
     # The only global window is over the per-partition offsets table (one row per partition).
     assert plan.count("SinglePartition") <= 1
-    assert "MapInPandas" in plan or "PythonMapInArrow" in plan or "MapInArrow" in plan
+    # Running totals are taken within range partitions, in the JVM.
+    assert re.search(r"Window \[.*\], \[_part#\d+\], \[_local_rank", plan) and "MapIn" not in plan
 
 
 @pytest.mark.parametrize("job", [runs.plan_summary, runs.scenario_marginal_value])
