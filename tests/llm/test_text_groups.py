@@ -7,6 +7,7 @@ import re
 import numpy as np
 import pytest
 
+from tidewater.llm import arrays
 from tidewater.llm import near_duplicates as near
 from tidewater.llm.components import connected_components
 from tidewater.llm.decontamination import leaked_items, least_edits, without_leaks
@@ -68,6 +69,11 @@ def test_deduplication_keeps_one_of_each_group(spark, corpus):
     assert near.deduplicate(df.limit(0)).count() == 0
 
 
+def test_rows_that_differ_only_in_where_a_null_is_are_told_apart(spark):
+    df = spark.createDataFrame([(1, "x", None), (1, None, "x"), (1, "x", None)], "doc_id long, `a.b` string, b string")
+    assert df.select(arrays.row_identity(df)).distinct().count() == 2
+
+
 def test_pruning_bounds_keep_similar_pairs():
     least = near.least_agreements(0.8, 1e-6)
     draws = np.random.default_rng(1).random((20000, near.HASHES)) < 0.8

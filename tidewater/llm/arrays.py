@@ -114,6 +114,16 @@ def int_lists(values: np.ndarray, ends: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], ends]), pa.int32()), pa.array(values.view(np.int64)))
 
 
+def row_identity(df: DataFrame) -> Column:
+    """128 bits that tell the rows of a table apart; equal rows have equal ones.
+
+    Hashes pass over nulls, so they also read which columns are null.
+    """
+    columns = [F.col(f"`{c}`") for c in df.columns]
+    nulls = [c.isNull() for c in columns]
+    return F.struct(F.xxhash64(*nulls, *columns).alias("a"), F.xxhash64(F.lit("b"), *columns, *nulls).alias("b"))
+
+
 def bitmap_slot(*values: Column) -> Column:
     """The slot of a value in a membership bitmap, from 1."""
     return F.pmod(F.xxhash64(*values), F.lit(BITMAP_SLOTS)) + 1

@@ -303,7 +303,7 @@ def leaked_items(
 
 def without_leaks(df: DataFrame, items: DataFrame, text_col: str = "text", **options: float) -> DataFrame:
     """The rows whose text contains none of the items, with all columns; options as for ``leaked_items``."""
-    row = F.xxhash64(*df.columns)
+    row = arrays.row_identity(df)
     leaks = leaked_items(df.select(row.alias("row"), F.col(text_col).alias("text")), items, "row", **options)
     leaking = store_table(leaks.select(F.col("row").alias("leaking row")).distinct(), "leaking")
     return df.withColumn("leaking row", row).join(leaking, "leaking row", "left_anti").select(df.columns)

@@ -266,7 +266,7 @@ def deduplicate(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", *
     Of equal rows one stays. Rows with a null id stay if no row of their group has an id and
     no other row without one comes before them.
     """
-    row = F.xxhash64(*df.columns)
+    row = arrays.row_identity(df)
     key = F.struct(F.col(id_col).isNull().alias("unknown"), F.col(id_col).alias("id"), row.alias("row"))
     found = near_duplicates(df.select(key.alias("key"), F.col(text_col).alias("text")), "key", "text", width=width, percent=percent)
     kept = found.where("kept").select(F.col("key.row").alias("kept row")).distinct()
