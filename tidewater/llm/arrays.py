@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 #: Slots of a membership bitmap: 1 MB, however many values it holds.
 BITMAP_SLOTS = 1 << 23
-SLICE_BYTES = 1 << 20
+#: Word shingles take about a hundred bytes of working memory for each byte of a slice.
+SLICE_BYTES = 1 << 18
 _STEP, _MIX = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9)
 _BYTE_VALUES = np.random.default_rng(7).integers(1, 1 << 63, 256, dtype=np.uint64)
 
@@ -34,6 +35,7 @@ def slices(batches: Iterator[pa.RecordBatch], text: str, size: int = SLICE_BYTES
             to = max(at + 1, int(np.searchsorted(ends, before + size, "right")))
             yield batch.slice(at, to - at)
             at = to
+    pa.default_memory_pool().release_unused()  # the worker may wait or run other tasks next
 
 
 def flat(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -77,7 +79,7 @@ def words(data: np.ndarray, offsets: np.ndarray, fold: np.ndarray) -> tuple[np.n
     before[offsets[offsets < n]] = False
     after[offsets[offsets > 0] - 1] = False
     starts, ends = np.flatnonzero(inside & ~before), np.flatnonzero(inside & ~after) + 1
-    power, inverse = (p[:n] for p in _powers(1 << max(20, int(n).bit_length())))
+    power, inverse = (p[:n] for p in _powers(1 << max(18, int(n).bit_length())))
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_BYTE_VALUES[folded] * power, dtype=np.uint64)])
     hashes = mix((sums[ends] - sums[starts]) * inverse[starts])
     return starts, ends, hashes, np.searchsorted(starts, offsets)
