@@ -7,15 +7,18 @@ shared checkpoint folder unless a path is passed.
 
 from __future__ import annotations
 
+from datetime import date, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.config import DEFAULTS
 from tidewater.functions.timefmt import utc_day
 from tidewater.operators import allocation as alloc
-from tidewater.operators import log_audit
+from tidewater.operators import curation, log_audit
 from tidewater.operators import messages as msg
 from tidewater.operators import reports as rep
+from tidewater.operators import series
 from tidewater.operators import zones as zn
 from tidewater.operators.lp import formulate as lp_formulate
 from tidewater.operators.lp import geometry as lp_geometry
@@ -125,6 +128,35 @@ def curated_readings(spark: SparkSession, data_dir: str, table_path: str | None
     return jobs.curate(messages(spark, data_dir), catalog(spark, data_dir), target)
 
 
+def _measured_days(raw_log: DataFrame, zones: DataFrame) -> DataFrame:
+    return series.measured_days(curation.curated_readings(raw_log, zones))
+
+
+def complete_daily_sst(spark: SparkSession, data_dir: str, first_day: str = "2026-01-01", last_day: str = "2026-12-31") -> DataFrame:
+    """A temperature for every catalogued zone and day, from measured readings alone."""
+    zones = catalog(spark, data_dir)
+    return series.complete_days(_measured_days(messages(spark, data_dir), zones), zones, first_day, last_day)
+
+
+def heat_stress_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Heat stress of the last twelve weeks per catalogued zone and day."""
+    return series.heat_stress(complete_daily_sst(spark, data_dir))
+
+
+def forecast_from(raw_log: DataFrame, zones: DataFrame, first_day: str, days: int) -> DataFrame:
+    """Forecast ``days`` days from ``first_day`` on, with only what the log held when that day began in UTC."""
+    known = raw_log.where(F.col("timestamp") < F.lit(f"{first_day}T00:00:00Z").cast("timestamp"))
+    last_day = date.fromisoformat(first_day) + timedelta(days - 1)
+    # The fitted season and the zones' own departures both read the measured days.
+    measured = store_table(_measured_days(known, zones), "measured_days")
+    return series.forecast(measured, zones, first_day, last_day.isoformat())
+
+
+def bleaching_forecast(spark: SparkSession, data_dir: str, first_day: str = "2026-12-01", days: int = 30) -> DataFrame:
+    """Expected temperature and bleaching risk of every catalogued zone for the coming days."""
+    return forecast_from(messages(spark, data_dir), catalog(spark, data_dir), first_day, days)
+
+
 # ---- dashboard -----------------------------------------------------------------------------
 
 def reef_status_table(spark: SparkSession, data_dir: str) -> DataFrame:
