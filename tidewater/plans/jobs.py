@@ -18,6 +18,7 @@ from tidewater.functions.timefmt import iso_utc, utc_day
 from tidewater.operators import allocation as alloc
 from tidewater.operators import curation
 from tidewater.operators import messages as msg
+from tidewater.operators import repair
 from tidewater.operators import reports as rep
 from tidewater.operators import zones as zn
 from tidewater.session import store_table, task_parallelism
@@ -250,11 +251,11 @@ def validate_job(raw_log: DataFrame, clean_path: str, quarantine_path: str, show
     Returns one row per message (partition, offset, reef_id, valid, reason), read back
     from the two tables.
     """
-    # Both tables come from one stored validation pass, which keeps raw values of rejects only.
-    checked = store_table(msg.validate(raw_log).select(
-        "partition", "offset", *msg.FIELDS, F.when(~F.col("valid"), F.col("value")).alias("value"), "valid", "reason"), "validated")
+    # Both tables come from one stored validation pass, which keeps raw keys and values of rejects only.
+    checked = store_table(msg.validate(raw_log, keep=("partition", "offset", "key")).select(
+        "partition", "offset", *msg.FIELDS, *[F.when(~F.col("valid"), F.col(c)).alias(c) for c in ("key", "value")], "valid", "reason"), "validated")
     checked.filter("valid").select("partition", "offset", *msg.FIELDS).write.mode("overwrite").parquet(clean_path)
-    checked.filter(~F.col("valid")).select("partition", "offset", "reef_id", "value", "reason").write.mode(
+    checked.filter(~F.col("valid")).select("partition", "offset", "reef_id", "key", "value", "reason").write.mode(
         "overwrite").parquet(quarantine_path)
     spark = raw_log.sparkSession
     clean = spark.read.parquet(clean_path).select(
@@ -267,6 +268,21 @@ def validate_job(raw_log: DataFrame, clean_path: str, quarantine_path: str, show
     return results
 
 
+def repair_quarantine(spark: SparkSession, clean_path: str, quarantine_path: str) -> DataFrame:
+    """Move rejects that can be mended from the quarantine table to the clean table; returns them.
+
+    They are added before they leave quarantine, and only if the clean table lacks them, so a run
+    that failed halfway can be repeated.
+    """
+    record = ["partition", "offset"]
+    clean, quarantine = spark.read.parquet(clean_path), spark.read.parquet(quarantine_path)
+    mended = store_table(repair.mend(quarantine), "mended")
+    mended.join(clean, record, "left_anti").select(clean.columns).write.mode("append").parquet(clean_path)
+    # The table is replaced, so what stays in it is stored elsewhere first.
+    sinks.write_table(store_table(quarantine.join(mended, record, "left_anti").select(quarantine.columns), "quarantine"), quarantine_path)
+    return mended
+
+
 def republish_clean(raw_log: DataFrame, topic_path: str, format: str = "parquet",
                     options: dict | None = None, sent_path: str | None = None) -> DataFrame:
     """Re-encode valid messages as clean eight-field JSON and publish them to a separate log.

@@ -477,6 +477,13 @@ def validate_messages(spark: SparkSession, data_dir: str, work_path: str | None
     return jobs.validate_job(messages(spark, data_dir), f"{base}/clean", f"{base}/quarantine", show_counts=True)
 
 
+def repair_quarantine(spark: SparkSession, data_dir: str, work_path: str | None = None) -> DataFrame:
+    """Validate the log, then recover the rejects that can be mended; returns the recovered readings."""
+    base = (work_path or scratch_path(spark, "repair")).rstrip("/")
+    jobs.validate_job(messages(spark, data_dir), f"{base}/clean", f"{base}/quarantine")
+    return jobs.repair_quarantine(spark, f"{base}/clean", f"{base}/quarantine").drop("timestamp")
+
+
 def republish_clean_messages(spark: SparkSession, data_dir: str, topic_path: str | None = None) -> DataFrame:
     target = topic_path or scratch_path(spark, "clean_topic")
     jobs.republish_clean(messages(spark, data_dir), target)
