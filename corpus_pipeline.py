@@ -19,8 +19,9 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     A document is in no known language if it scores lower than nearly all texts that are.
     """
     model = language_id.train(docs)
-    found = language_id.identify(docs, model)
-    kept = found.where((F.col("lang_pred") != language_id.UNDETERMINED) & (F.col("score") >= language_id.least_score(docs, model)))
+    # Stored, as the limit is taken from the scores of all labelled texts before any is dropped.
+    found = store_table(language_id.identify(docs, model), "scored")
+    kept = found.where((F.col("lang_pred") != language_id.UNDETERMINED) & (F.col("score") >= language_id.least_score_found(found)))
     return kept.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
 
 

@@ -140,3 +140,16 @@ def test_languages_of_held_out_texts(spark):
     assert [r.lang_pred for r in language_id.identify(odd, model).orderBy("doc_id").collect()] == ["und", "und", "und", "aa"]
     assert language_id.train(df.limit(0)) is None
     assert [r.lang_pred for r in language_id.identify(odd, None).collect()] == ["und"] * 4
+
+
+def test_least_score_counts_every_labelled_text(spark):
+    known, other = "kalo mitu lomi tuka ", "\u0434\u0436\u0444 \u044b\u0449 "
+    rows = [(k, (other if k % 20 == 0 else known) * 5, "aa") for k in range(400)] + [(1000 + k, "schung erein ungsch " * 5, "bb") for k in range(400)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    model = language_id.train(df.where("doc_id % 20 <> 0"))
+    found = language_id.identify(df, model)
+    lowest = found.agg(F.min("score")).first()[0]
+    assert lowest < found.where("doc_id % 20 <> 0").agg(F.min("score")).first()[0]
+    # Few rows are left out as seen in training, so some of the 20 odd texts stay.
+    assert language_id.least_score(df, model, lost=0.0, per_language=2) == lowest
+    assert language_id.least_score_found(found, lost=0.0, per_language=2) == lowest

@@ -146,9 +146,9 @@ def fit(texts: list[str], languages: list[str], *, steps: int = 240, batch: int
     return model
 
 
-def _dealt(df: DataFrame, id_col: str, text_col: str, lang_col: str, per_language: int) -> DataFrame:
+def _dealt(df: DataFrame, id_col: str, text_col: str, lang_col: str, per_language: int, *others: str) -> DataFrame:
     """Labelled rows dealt by a hash of their id into hands of about ``per_language`` rows of each language."""
-    known = df.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).where("lang is not null and text is not null")
+    known = df.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang"), *others).where("lang is not null and text is not null")
     counts = known.groupBy("lang").count().withColumn("share", F.lit(float(per_language)) / F.col("count")).drop("count")
     part = F.pmod(F.xxhash64("id"), F.lit(1 << 30)) / float(1 << 30)
     return known.join(F.broadcast(counts), "lang").withColumn("hand", F.floor(part / F.col("share")))
@@ -168,15 +168,25 @@ def train(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_co
 
 
 def least_score(df: DataFrame, model: LanguageModel | None, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang", *,
-                lost: float = 0.001, hands: int = 3, per_language: int = 500) -> float:
+                lost: float = 0.001, per_language: int = 500) -> float:
     """The score that all but a share ``lost`` of texts in known languages reach.
 
-    It is measured on whole texts of up to ``hands`` times ``per_language`` rows of each language
-    that ``train`` did not see. A text in another language often stays below it. With a single
-    language every text scores 1, and nothing can be told. Without such rows it is 0.
+    It is measured on the whole texts of all labelled rows that ``train`` did not see. A text in
+    another language often stays below it. With a single language every text scores 1, and
+    nothing can be told. Without such rows it is 0.
     """
-    unseen = _dealt(df, id_col, text_col, lang_col, per_language).where(F.col("hand").between(1, hands))
-    scored = identify(unseen.select("text"), model).where(F.col("lang_pred") != UNDETERMINED)
+    unseen = _dealt(df, id_col, text_col, lang_col, per_language).where("hand > 0")
+    return _reached(identify(unseen.select("text"), model), lost)
+
+
+def least_score_found(found: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang", *,
+                      lost: float = 0.001, per_language: int = 500) -> float:
+    """``least_score`` of rows that ``identify`` has scored already."""
+    return _reached(_dealt(found, id_col, text_col, lang_col, per_language, "lang_pred", "score").where("hand > 0"), lost)
+
+
+def _reached(scored: DataFrame, lost: float) -> float:
+    scored = scored.where(F.col("lang_pred") != UNDETERMINED)
     return scored.agg(F.percentile_approx("score", lost, 10_000)).first()[0] or 0.0
 
 
