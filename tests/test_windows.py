@@ -10,6 +10,7 @@ import pytest
 
 from tests.frames import mismatches
 from tidewater.operators import messages as msg
+from tidewater.operators import zones as zn
 from tidewater.plans import runs
 
 _TS = re.compile(r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})?$")
@@ -84,3 +85,11 @@ def test_stream_zone_risk_equals_batch(spark, sf0001, work_dir):
     streamed = runs.stream_zone_risk(spark, sf0001, work_dir).toPandas()
     batch = runs.zone_risk(spark, sf0001).toPandas()
     assert mismatches(batch, streamed[list(batch.columns)]) == []
+
+
+def test_tasks_that_merge_sliding_windows_grow_in_number(spark, monkeypatch):
+    days = spark.range(60).selectExpr("concat('Z', id) as reef_id", "timestamp_seconds(1767225600 + id * 86400) as event_time",
+                                      "29.5D as sst_celsius", "1D as lat", "0.5D as risk_score")
+    monkeypatch.setattr(zn, "TASK_WINDOWS", 7, raising=False)
+    windows = zn.windowed_risk(days, "7 days", "1 day")
+    assert windows.count() == 420 and windows.rdd.getNumPartitions() == 60

@@ -17,7 +17,10 @@ from tidewater.functions.numeric import exact, mean_half_up, mean_of, mean_with_
 from tidewater.functions.scoring import bleaching_risk as bleaching_formula
 from tidewater.functions.timefmt import utc_day
 from tidewater.operators.messages import SCORED_SQL
+from tidewater.session import store_table, task_parallelism
 
+#: Sliding windows that one task puts together, about.
+TASK_WINDOWS = 500_000
 ZONE_KEY = ("reef_id", "name", "lat", "lon")
 
 
@@ -129,7 +132,14 @@ def _window_totals(scored: DataFrame, window: Column, p: PlanParams) -> DataFram
 
 
 def _merge_panes(totals: DataFrame, size: int, slide: int) -> DataFrame:
-    """Totals of sliding windows from those of the panes, ``slide`` long, that they consist of."""
+    """Totals of sliding windows from those of the panes, ``slide`` long, that they consist of.
+
+    A pane belongs to several windows, so panes are dealt by zone to as many tasks as keep the
+    windows of each task few.
+    """
+    totals = store_table(totals, "panes")
+    tasks = max(task_parallelism(totals.sparkSession), -(-totals.count() * (size // slide) // TASK_WINDOWS))
+    totals = totals.repartition(tasks, "reef_id")
     start = F.unix_micros("w.start")
     starts = F.sequence(start - (size - slide), start, F.lit(slide))
     spread = totals.withColumn("at", F.explode(starts)).drop("w")
