@@ -85,6 +85,12 @@ def test_stored_answers_take_the_newest_value(spark, sf0001):
     assert found.count() == stored.count() and found.where("http_status is null").count() > 0
 
 
+def test_requests_for_stored_answers_are_not_broadcast(spark, sf0001):
+    requests = grid.grid_requests(runs.catalog(spark, sf0001), "2026-01-01", "2026-12-31")
+    found = grid.stored_answers(runs.responses(spark, sf0001))(requests)
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_episodes_of_hot_days(spark):
     # None is a day on which the zone reported no temperature; day 5 has no reading at all.
     means = {1: 29.5, 2: None, 3: 31.0, 4: 29.0, 6: 30.0, 7: 30.5, 8: 28.0, 9: 29.0001}
